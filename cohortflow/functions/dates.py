@@ -36,7 +36,7 @@ def parse_calendar_date(text: str | Column, strict: bool = False) -> Column:
             ),
         ).when(iso, t)
     )
-    parsed = F.try_to_date(normal, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(normal, "yyyy-MM-dd")
     if not strict:
         return parsed
     return F.when(

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from cohortflow.config import CourseParams
 from cohortflow.functions.text import capitalize_first, dashes_if_null, display_name as display_name_expr
 from cohortflow.plans import roster as R
+from cohortflow.plans import agenda as A
+from cohortflow.plans import messages as MS
 from cohortflow.plans import rooms as M
+from cohortflow.session import materialize
 from cohortflow.sources.tables import CourseTables
 
 
@@ -208,6 +211,15 @@ def progress_report_rows(roster: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- rooms
 
 
+def rooms_and_roster(t: CourseTables, p: CourseParams) -> tuple[DataFrame, DataFrame]:
+    """The roster and its full seating, each written once to the checkpoint folder.
+
+    Jobs that need several views of the rooms start from these stored rows.
+    """
+    roster = materialize(R.learner_roster(t, p))
+    return roster, materialize(M.seating(roster, p))
+
+
 def chunk_with_tail_merge(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
     t, p = _setup(spark, folder, params)
     return M.chunked(R.learner_roster(t, p), p)
@@ -230,34 +242,34 @@ def rooms_by_cohort(spark: SparkSession, folder: str, params: CourseParams | Non
 
 def extra_room(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
     t, p = _setup(spark, folder, params)
-    roster = R.learner_roster(t, p)
-    return M.extra_room(roster, M.seat_learners(roster, p), p)
+    roster, seated = rooms_and_roster(t, p)
+    return M.extra_room(roster, seated, p)
 
 
 def member_cards(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
     t, p = _setup(spark, folder, params)
-    roster = R.learner_roster(t, p)
-    return M.member_cards(M.seat_learners(roster, p), roster)
+    roster, seated = rooms_and_roster(t, p)
+    return M.member_cards(seated, roster)
 
 
 def room_mix(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
     t, p = _setup(spark, folder, params)
-    roster = R.learner_roster(t, p)
-    return M.room_mix(M.seat_learners(roster, p), roster)
+    roster, seated = rooms_and_roster(t, p)
+    return M.room_mix(seated, roster)
 
 
 def room_member_order(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
     t, p = _setup(spark, folder, params)
-    roster = R.learner_roster(t, p)
-    return M.room_member_order(M.seat_learners(roster, p), roster).select(
+    roster, seated = rooms_and_roster(t, p)
+    return M.room_member_order(seated, roster).select(
         "user_id", F.col("room").cast("bigint"), "mixed", "member_pos"
     )
 
 
 def roommates(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
     t, p = _setup(spark, folder, params)
-    roster = R.learner_roster(t, p)
-    return M.roommates(M.seat_learners(roster, p), roster)
+    roster, seated = rooms_and_roster(t, p)
+    return M.roommates(seated, roster)
 
 
 # ---------------------------------------------------------------- names
@@ -279,3 +291,101 @@ def cohort_label(spark: SparkSession, folder: str, params: CourseParams | None =
     t, p = _setup(spark, folder, params)
     labels = t.enrolments.select("start_date").where(F.col("start_date").isNotNull()).distinct()
     return labels.select("start_date", M.cohort_label(F.col("start_date"), p).alias("cohort"))
+
+
+# ---------------------------------------------------------------- agenda
+
+
+def tagged_union(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, _ = _setup(spark, folder, params)
+    return A.tagged_union(t.calendar_entries)
+
+
+def parse_dates(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    return A.parse_dates(t.calendar_entries, p.strict_dates)
+
+
+def events_on_date(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    return A.events_on_date(t.calendar_entries, p)
+
+
+def event_description(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    return A.event_description(t.calendar_entries, p)
+
+
+def agenda_items(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    return A.agenda_items(t.calendar_entries, p).select("kind", "type", "starts", "ends", "name", "text")
+
+
+def agenda_order(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    return A.agenda_order(A.agenda_items(t.calendar_entries, p)).select("item_pos", "kind", "starts", "ends", "name")
+
+
+def agenda_text(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    return A.agenda_text(t.calendar_entries, p)
+
+
+def instructor_digest(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    return A.instructor_digest(t.calendar_entries, p)
+
+
+# ---------------------------------------------------------------- messages and checklist
+
+
+def delivery_routing(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    return MS.delivery_routing(R.learner_roster(t, p), p)
+
+
+def greeting_choice(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    return MS.greeting_choice(R.learner_roster(t, p), p)
+
+
+def weekday_notice(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    roster, seated = rooms_and_roster(t, p)
+    return MS.weekday_notice(M.extra_room(roster, seated, p), p)
+
+
+def name_list(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    roster, seated = rooms_and_roster(t, p)
+    return MS.names_text(M.roommates(seated, roster))
+
+
+def personal_messages_frame(t: CourseTables, p: CourseParams, roster: DataFrame, seated: DataFrame) -> DataFrame:
+    """Messages for a roster and its seating (shared by the daily run)."""
+    mates = M.roommates(seated, roster)
+    agenda = A.agenda_text(t.calendar_entries, p)
+    notice = MS.weekday_notice(M.extra_room(roster, seated, p), p)
+    return MS.personal_messages(seated, roster, mates, agenda, notice, p)
+
+
+def personal_messages(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    roster, seated = rooms_and_roster(t, p)
+    return personal_messages_frame(t, p, roster, seated)
+
+
+def checklist_frame(p: CourseParams, roster: DataFrame, seated: DataFrame) -> DataFrame:
+    return MS.checklist(seated, roster, M.room_member_order(seated, roster), p)
+
+
+def daily_checklist(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    roster, seated = rooms_and_roster(t, p)
+    return checklist_frame(p, roster, seated)
+
+
+def checklist_spans(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    roster, seated = rooms_and_roster(t, p)
+    return MS.checklist_spans(checklist_frame(p, roster, seated))

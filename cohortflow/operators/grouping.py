@@ -40,18 +40,22 @@ def number_rooms(
 
     Groups are taken in ascending name order (a null group last when ``nulls_last``);
     numbers continue from one group to the next starting at ``first_room``.
+    ``group_start`` counts the learners in all earlier groups. The only whole-table
+    ordering is over one row per group.
     """
     per_room = chunked.groupBy(group, "local_room").agg(F.count(F.lit(1)).alias("size"))
-    groups = per_room.groupBy(group).agg(F.count(F.lit(1)).alias("_rooms"))
+    groups = per_room.groupBy(group).agg(F.count(F.lit(1)).alias("_rooms"), F.sum("size").alias("_learners"))
     key = F.col(group).asc_nulls_last() if nulls_last else F.col(group).asc_nulls_first()
     earlier = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     groups = groups.withColumn("_base", F.coalesce(F.sum("_rooms").over(earlier), F.lit(0)) + F.lit(first_room))
-    numbered = _null_safe_join(per_room, groups.select(group, "_base"), [group])
+    groups = groups.withColumn("group_start", F.coalesce(F.sum("_learners").over(earlier), F.lit(0)))
+    numbered = _null_safe_join(per_room, groups.select(group, "_base", "group_start"), [group])
     return numbered.select(
         group,
         F.col("local_room").cast("bigint").alias("local_room"),
         (F.col("_base") + F.col("local_room")).cast("bigint").alias("room"),
         F.col("size").cast("bigint").alias("size"),
+        F.col("group_start").cast("bigint").alias("group_start"),
     )
 
 

@@ -41,15 +41,28 @@ def chunked(roster: DataFrame, p: CourseParams) -> DataFrame:
 
 def room_numbers(chunks: DataFrame, p: CourseParams) -> DataFrame:
     """Global room number and size per (group, local room)."""
-    return number_rooms(chunks, "group_name", p.first_room, nulls_last=True)
+    return number_rooms(chunks, "group_name", p.first_room, nulls_last=True).select(
+        "group_name", "local_room", "room", "size"
+    )
 
 
-def seat_learners(roster: DataFrame, p: CourseParams) -> DataFrame:
-    """Room and seat per roster learner: user_id, group_name, room, seat, position."""
+def seating(roster: DataFrame, p: CourseParams) -> DataFrame:
+    """Room and seat per roster learner, with the local room and the learners of earlier groups.
+
+    Every room but the last of a group is full, so the learners before a room are
+    ``group_start + local_room * group_size``; report rows need no further sort.
+    """
     chunks = chunked(roster, p)
-    numbers = room_numbers(chunks, p).select("group_name", "local_room", "room")
+    numbers = number_rooms(chunks, "group_name", p.first_room, nulls_last=True).select(
+        "group_name", "local_room", "room", "group_start"
+    )
     seated = _null_safe_join(chunks, numbers, ["group_name", "local_room"])
-    return seated.select("user_id", "group_name", "room", "seat", "position")
+    return seated.select("user_id", "group_name", "room", "seat", "position", "local_room", "group_start")
+
+
+def seat_learners(roster: DataFrame, p: CourseParams) -> DataFrame:
+    """Room and seat per roster learner: user_id, group_name, room, seat, position."""
+    return seating(roster, p).select("user_id", "group_name", "room", "seat", "position")
 
 
 def rooms_by_cohort(roster: DataFrame, p: CourseParams) -> DataFrame:
@@ -109,9 +122,7 @@ def room_mix(seated: DataFrame, roster: DataFrame) -> DataFrame:
 
 def room_member_order(seated: DataFrame, roster: DataFrame) -> DataFrame:
     """Member order in each room: mixed rooms by project descending, others by preferred name."""
-    per = seated.select("user_id", "room", "seat", "group_name").join(
-        roster.select("user_id", "project_name", "preferred_name"), "user_id"
-    )
+    per = seated.join(roster.select("user_id", "project_name", "preferred_name"), "user_id")
     room_w = Window.partitionBy("room")
     mixed = F.size(F.collect_set("project_name").over(room_w)) > 1
     per = per.withColumn("mixed", mixed)
