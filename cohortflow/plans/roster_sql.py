@@ -9,7 +9,7 @@ from __future__ import annotations
 
 # Common definitions of the roster chain, written as plainly as possible: row_number
 # windows instead of the pre-aggregated forms the Spark jobs use.
-ROSTER_CTES = """
+BASE_CTES = """
 enrolled AS (SELECT * FROM enrolments WHERE status = 'enrolled'),
 active_learners AS (
   SELECT a.user_id, a.first_name, a.last_name, a.preferred_name, a.email, a.slack_id,
@@ -105,27 +105,37 @@ roster AS (
        AND (SELECT count(*) FROM labelled WHERE project_name = 'Word Guess Console Game') < 4
       THEN 'Hand Gesture Vision Game' ELSE project_name END AS group_name
   FROM labelled),
-ordered AS (
+{rooms}"""
+
+ROOM_CTES_TEMPLATE = """{p}ordered AS (
   SELECT r.*,
     row_number() OVER (PARTITION BY group_name ORDER BY project_idx DESC NULLS LAST, milestone_idx DESC NULLS LAST,
       task_idx DESC NULLS LAST, lesson_idx DESC NULLS LAST, user_id) - 1 AS position,
     count(*) OVER (PARTITION BY group_name) AS group_n
-  FROM roster r),
-chunked AS (
+  FROM {src} r),
+{p}chunked AS (
   SELECT *, least(position // 4, greatest(1, group_n // 4 + CASE WHEN group_n % 4 > 2 THEN 1 ELSE 0 END) - 1)
-    AS local_room FROM ordered),
-group_rooms AS (SELECT group_name, max(local_room) + 1 AS rooms FROM chunked GROUP BY group_name),
-group_base AS (
+    AS local_room FROM {p}ordered),
+{p}group_rooms AS (SELECT group_name, max(local_room) + 1 AS rooms FROM {p}chunked GROUP BY group_name),
+{p}group_base AS (
   SELECT group_name, 4 + coalesce(sum(rooms) OVER (ORDER BY group_name NULLS LAST
-    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS base FROM group_rooms),
-seated AS (
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS base FROM {p}group_rooms),
+{p}seated AS (
   SELECT c.user_id, c.group_name, CAST(b.base + c.local_room AS BIGINT) AS room,
          CAST(c.position - c.local_room * 4 + 1 AS BIGINT) AS seat, CAST(c.position AS BIGINT) AS position,
          CAST(c.local_room AS BIGINT) AS local_room
-  FROM chunked c JOIN group_base b ON b.group_name IS NOT DISTINCT FROM c.group_name)
+  FROM {p}chunked c JOIN {p}group_base b ON b.group_name IS NOT DISTINCT FROM c.group_name)
 """
 
 
+def room_ctes(src: str, prefix: str = "") -> str:
+    """Room seating CTEs over relation ``src`` (which has group_name), names prefixed."""
+    return ROOM_CTES_TEMPLATE.replace("{src}", src).replace("{p}", prefix)
+
+
+ROSTER_CTES = BASE_CTES.replace("{rooms}", room_ctes("roster"))
+
+
 def _with(select: str) -> str:
     return "WITH " + ROSTER_CTES.strip() + "\n" + select.strip()
 
