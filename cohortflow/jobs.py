@@ -15,6 +15,7 @@ from cohortflow.plans import roster as R
 from cohortflow.plans import agenda as A
 from cohortflow.plans import messages as MS
 from cohortflow.plans import rooms as M
+from cohortflow.plans import support as S
 from cohortflow.session import materialize
 from cohortflow.sources.tables import CourseTables
 
@@ -389,3 +390,26 @@ def checklist_spans(spark: SparkSession, folder: str, params: CourseParams | Non
     t, p = _setup(spark, folder, params)
     roster, seated = rooms_and_roster(t, p)
     return MS.checklist_spans(checklist_frame(p, roster, seated))
+
+
+# ---------------------------------------------------------------- support
+
+
+def chat_history_scan(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    return S.chat_history_scan(t.chat_messages, p)
+
+
+def requester_name(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    return S.requester_names(t.chat_messages, p)
+
+
+def support_requests(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    return S.support_requests(t.chat_messages, p)
+
+
+def support_summary(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    return S.support_summary(t.chat_messages, p)

@@ -57,7 +57,7 @@ def _norm(value):
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
+        return tuple(_norm(v) for v in value.values())
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     if hasattr(value, "asDict"):
