@@ -15,8 +15,9 @@ from cohortflow.plans import roster as R
 from cohortflow.plans import agenda as A
 from cohortflow.plans import messages as MS
 from cohortflow.plans import rooms as M
+from cohortflow.plans import runs as RUN
 from cohortflow.plans import support as S
-from cohortflow.session import materialize
+from cohortflow.session import materialize, scratch_dir
 from cohortflow.sources.tables import CourseTables
 
 
@@ -192,21 +193,7 @@ def fill_placeholders(spark: SparkSession, folder: str, params: CourseParams | N
 
 def progress_report(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
     t, p = _setup(spark, folder, params)
-    return progress_report_rows(R.learner_roster(t, p))
-
-
-def progress_report_rows(roster: DataFrame) -> DataFrame:
-    """Report rows: first and last name as stored, project, milestone, task; '---' for missing."""
-    order = R.progress_order(roster).withColumnRenamed("position", "row_no")
-    return roster.join(order, "user_id").select(
-        "row_no",
-        "user_id",
-        dashes_if_null("first_name").alias("first_name"),
-        dashes_if_null("last_name").alias("last_name"),
-        dashes_if_null("project_name").alias("project"),
-        dashes_if_null("milestone").alias("milestone"),
-        dashes_if_null("task").alias("task"),
-    )
+    return RUN.progress_report_rows(R.learner_roster(t, p))
 
 
 # ---------------------------------------------------------------- rooms
@@ -413,3 +400,47 @@ def support_requests(spark: SparkSession, folder: str, params: CourseParams | No
 def support_summary(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
     t, p = _setup(spark, folder, params)
     return S.support_summary(t.chat_messages, p)
+
+
+# ---------------------------------------------------------------- scheduled runs and their outputs
+#
+# Without an explicit ``out_dir`` each run writes to a fresh folder under the
+# session's checkpoint folder (shared storage on a cluster).
+
+
+def daily_agenda_run(
+    spark: SparkSession, folder: str, params: CourseParams | None = None, out_dir: str | None = None
+) -> DataFrame:
+    return RUN.daily_agenda_run(spark, folder, out_dir or scratch_dir(spark, "daily-agenda"), params)
+
+
+def progress_report_run(
+    spark: SparkSession, folder: str, params: CourseParams | None = None, out_dir: str | None = None
+) -> DataFrame:
+    return RUN.progress_report_run(spark, folder, out_dir or scratch_dir(spark, "progress-report"), params)
+
+
+def support_summary_run(
+    spark: SparkSession, folder: str, params: CourseParams | None = None, out_dir: str | None = None
+) -> DataFrame:
+    return RUN.support_summary_run(spark, folder, out_dir or scratch_dir(spark, "support-summary"), params)
+
+
+def daily_archive(
+    spark: SparkSession, folder: str, params: CourseParams | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Archive the checklist under the day before ``as_of`` and read that partition back."""
+    t, p = _setup(spark, folder, params)
+    roster, seated = rooms_and_roster(t, p)
+    return RUN.archive_checklist(checklist_frame(p, roster, seated), out_dir or scratch_dir(spark, "archive"), p)
+
+
+def message_outbox(
+    spark: SparkSession, folder: str, params: CourseParams | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Write the day's messages to the outbox partition and read it back."""
+    t, p = _setup(spark, folder, params)
+    roster, seated = rooms_and_roster(t, p)
+    messages = personal_messages_frame(t, p, roster, seated)
+    back = RUN.write_outbox(messages, out_dir or scratch_dir(spark, "outbox"), p)
+    return back.select(*RUN.OUTBOX_COLUMNS)

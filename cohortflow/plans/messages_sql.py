@@ -134,3 +134,11 @@ PERSONAL_MESSAGES_SQL = _with(
     FROM seated s JOIN greetings g ON g.user_id = s.user_id JOIN routes t ON t.user_id = s.user_id
     JOIN names n ON n.user_id = s.user_id"""
 )
+
+# The scheduled runs, read back from what they wrote.
+MESSAGE_OUTBOX_SQL = "SELECT as_of, user_id, channel, route, text FROM (" + PERSONAL_MESSAGES_SQL + ")"
+DAILY_AGENDA_RUN_SQL = "SELECT as_of, user_id, room, route, channel, text FROM (" + PERSONAL_MESSAGES_SQL + ")"
+DAILY_ARCHIVE_SQL = (
+    "SELECT '12-1-2026' AS archive_day, row_no, user_id, project, room, name, present, seen_instructor, "
+    "updated_tasks, comment FROM (" + DAILY_CHECKLIST_SQL + ")"
+)

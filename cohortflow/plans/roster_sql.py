@@ -220,3 +220,4 @@ ROOM_MIX_SQL = _with(
         ON r2.user_id = s2.user_id WHERE s2.room = s.room)) ELSE 0 END AS BIGINT) AS last_project_size
     FROM seated s JOIN roster r ON r.user_id = s.user_id GROUP BY room"""
 )
+PROGRESS_REPORT_RUN_SQL = "SELECT row_no, first_name, last_name, project, milestone, task FROM (" + PROGRESS_REPORT_SQL + ")"

@@ -38,3 +38,4 @@ SUPPORT_SUMMARY_SQL = _with(
       || array_to_string(waiting_names, ', ') || ' are waiting for a reply' AS summary
     FROM per_channel"""
 )
+SUPPORT_SUMMARY_RUN_SQL = "SELECT DATE '2026-01-13' AS as_of, * FROM (" + SUPPORT_SUMMARY_SQL + ")"
