@@ -174,12 +174,12 @@ def previous_milestone_tasks(spark: SparkSession, folder: str, params: CoursePar
 
 def roster_order(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
     t, p = _setup(spark, folder, params)
-    return R.roster_order(R.learner_roster(t, p))
+    return R.roster_order(materialize(R.learner_roster(t, p)))
 
 
 def progress_order(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
     t, p = _setup(spark, folder, params)
-    return R.progress_order(R.learner_roster(t, p))
+    return R.progress_order(materialize(R.learner_roster(t, p)))
 
 
 def fill_placeholders(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
@@ -193,7 +193,7 @@ def fill_placeholders(spark: SparkSession, folder: str, params: CourseParams | N
 
 def progress_report(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
     t, p = _setup(spark, folder, params)
-    return RUN.progress_report_rows(R.learner_roster(t, p))
+    return RUN.progress_report_rows(materialize(R.learner_roster(t, p)))
 
 
 # ---------------------------------------------------------------- rooms
@@ -210,22 +210,22 @@ def rooms_and_roster(t: CourseTables, p: CourseParams) -> tuple[DataFrame, DataF
 
 def chunk_with_tail_merge(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
     t, p = _setup(spark, folder, params)
-    return M.chunked(R.learner_roster(t, p), p)
+    return M.chunked(materialize(R.learner_roster(t, p)), p)
 
 
 def room_numbers(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
     t, p = _setup(spark, folder, params)
-    return M.room_numbers(M.chunked(R.learner_roster(t, p), p), p)
+    return M.room_numbers(M.chunked(materialize(R.learner_roster(t, p)), p), p)
 
 
 def rooms_by_project(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
     t, p = _setup(spark, folder, params)
-    return M.seat_learners(R.learner_roster(t, p), p)
+    return M.seat_learners(materialize(R.learner_roster(t, p)), p)
 
 
 def rooms_by_cohort(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
     t, p = _setup(spark, folder, params)
-    return M.rooms_by_cohort(R.learner_roster(t, p), p)
+    return M.rooms_by_cohort(materialize(R.learner_roster(t, p)), p)
 
 
 def extra_room(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:

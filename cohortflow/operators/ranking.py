@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortflow.session import checkpoint_dir
+
 _SLICE = "_slice"
 _LOCAL = "_local"
 
@@ -50,7 +52,8 @@ def ordered_position(
 
     ``order`` must end in a unique tie-break so that ranks are deterministic. Ranks run
     from ``start`` without gaps. With ``size_name`` the group's row count is added too.
-    Null group values form their own group.
+    Null group values form their own group. The numbered rows are checkpointed once
+    (reliably, to the session's checkpoint folder), so this runs a job when called.
     """
     spark = df.sparkSession
     n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -60,6 +63,10 @@ def ordered_position(
     local = ranged.withColumn(
         _LOCAL, F.row_number().over(Window.partitionBy(_SLICE, *by).orderBy(*order))
     )
+    # The slice counts and the rows both come from this numbering; storing it once keeps
+    # the input from being computed twice and pins the slice of every row.
+    checkpoint_dir(spark)
+    local = local.checkpoint(eager=True)
     sizes = local.groupBy(_SLICE, *by).agg(F.max(_LOCAL).alias("_n"))
     before = Window.partitionBy(*by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
