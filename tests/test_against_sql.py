@@ -6,7 +6,7 @@ import pytest
 
 from cohortflow import jobs
 from cohortflow.plans import agenda_sql, messages_sql, roster_sql, support_sql
-from conftest import assert_same, duck_for
+from compare import assert_same, duck_for
 
 SQL_MODULES = [roster_sql, agenda_sql, messages_sql, support_sql]
 

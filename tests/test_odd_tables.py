@@ -6,7 +6,8 @@ import pytest
 
 from cohortflow import jobs
 from cohortflow.plans import agenda_sql, messages_sql, roster_sql, support_sql
-from conftest import assert_same, data_root, duck_for
+from compare import assert_same, duck_for
+from conftest import data_root
 
 ODD_CASES = [
     ("learner_roster", roster_sql.LEARNER_ROSTER_SQL),
