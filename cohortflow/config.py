@@ -71,6 +71,16 @@ class Wording:
     footer: str = "Have a productive session!"
     office_hours_notice: str = "Reminder: office hours with the instructors run today after the group work."
     coding_room_notice: str = "Today room {room} is open as a coding room for anyone who wants to pair up."
+    group_greetings: tuple[str, ...] = (
+        "Good evening, {group}!",
+        "Hello {group} group!",
+        "Welcome back, {group}!",
+        "Hi everyone in {group}!",
+        "Hello again, {group}!",
+        "Great to see you all, {group}!",
+    )
+    room_line: str = "Room {room}: {names}"
+    week_day_heading: str = "{day}:"
     instructor_header: str = "Agenda for the instructors:"
     instructor_footer: str = "Thank you for hosting tonight."
     demo: str = "{0} hosts a demo, {1}: {2} walks through {3} in room {4} (level: {5})"
@@ -97,6 +107,7 @@ class CourseParams:
     recurring_items: tuple[tuple[str, str, str], ...] = RECURRING_ITEMS
     wording: Wording = field(default_factory=Wording)
     strict_dates: bool = False
+    digest_rooms_per_page: int = 10
 
     def validate(self) -> "CourseParams":
         """Reject bad parameters before any table is read."""

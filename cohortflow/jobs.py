@@ -13,6 +13,7 @@ from cohortflow.config import CourseParams
 from cohortflow.functions.text import capitalize_first, dashes_if_null, display_name as display_name_expr
 from cohortflow.plans import roster as R
 from cohortflow.plans import agenda as A
+from cohortflow.plans import digests as D
 from cohortflow.plans import messages as MS
 from cohortflow.plans import rooms as M
 from cohortflow.plans import runs as RUN
@@ -444,3 +445,19 @@ def message_outbox(
     messages = personal_messages_frame(t, p, roster, seated)
     back = RUN.write_outbox(messages, out_dir or scratch_dir(spark, "outbox"), p)
     return back.select(*RUN.OUTBOX_COLUMNS)
+
+
+# ---------------------------------------------------------------- digests
+
+
+def group_digest(spark: SparkSession, folder: str, params: CourseParams | None = None, staff: bool = True) -> DataFrame:
+    """The staff digest per group and page of rooms (members with their lessons)."""
+    t, p = _setup(spark, folder, params)
+    roster, seated = rooms_and_roster(t, p)
+    return D.group_digest(seated, roster, t.calendar_entries, p, staff=staff)
+
+
+def channel_digest(spark: SparkSession, folder: str, params: CourseParams | None = None, freq: str = "weekly") -> DataFrame:
+    """The week's agenda (Monday to Sunday around ``as_of``) for every chat channel."""
+    t, p = _setup(spark, folder, params)
+    return D.channel_digest(t.chat_messages, t.calendar_entries, p, freq)

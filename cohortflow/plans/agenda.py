@@ -6,6 +6,9 @@ handful of rows. It is rendered once per day and joined to learners by date.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,13 +27,12 @@ def tagged_union(calendar: DataFrame, feeds: dict[str, str] = CALENDAR_FEEDS) ->
     Q&A sessions a project); the feeds are stacked by name, and columns a feed lacks
     are null.
     """
+    own_columns = {"Demo": ["difficulty"], "Q&A": ["project"]}
     stacked = None
     for sheet, kind in feeds.items():
-        feed = calendar.where(F.col("sheet") == sheet).select(F.lit(kind).alias("type"), *EVENT_COLUMNS)
-        if kind == "Demo":
-            feed = calendar.where(F.col("sheet") == sheet).select(F.lit(kind).alias("type"), *EVENT_COLUMNS, "difficulty")
-        elif kind == "Q&A":
-            feed = calendar.where(F.col("sheet") == sheet).select(F.lit(kind).alias("type"), *EVENT_COLUMNS, "project")
+        feed = calendar.where(F.col("sheet") == sheet).select(
+            F.lit(kind).alias("type"), *EVENT_COLUMNS, *own_columns.get(kind, [])
+        )
         stacked = feed if stacked is None else stacked.unionByName(feed, allowMissingColumns=True)
     return stacked.select("type", *EVENT_COLUMNS, "difficulty", "project")
 
@@ -43,8 +45,7 @@ def parse_dates(calendar: DataFrame, strict: bool = False) -> DataFrame:
 
 def events_on_date(calendar: DataFrame, p: CourseParams) -> DataFrame:
     """Events whose date text parses to ``as_of``; blank and unreadable dates never match."""
-    events = tagged_union(calendar).withColumn("event_date", parse_calendar_date("date", p.strict_dates))
-    return events.where(F.col("event_date") == F.lit(p.as_of)).select(
+    return events_on_days(calendar, p, [p.as_of]).select(
         "type", "event_date", "starts", "ends", "name", "host", "description", "difficulty", "project"
     )
 
@@ -91,8 +92,19 @@ def recurring_items(spark: SparkSession, p: CourseParams) -> DataFrame:
     return spark.createDataFrame(rows, "listed INT, name STRING, starts STRING, ends STRING")
 
 
-def agenda_items(calendar: DataFrame, p: CourseParams) -> DataFrame:
-    """Recurring items plus the day's described events; duplicates kept."""
+def events_on_days(calendar: DataFrame, p: CourseParams, days: Sequence[dt.date]) -> DataFrame:
+    """Events whose date text parses to one of ``days``."""
+    events = tagged_union(calendar).withColumn("event_date", parse_calendar_date("date", p.strict_dates))
+    return events.where(F.col("event_date").isin(list(days)))
+
+
+def agenda_items(calendar: DataFrame, p: CourseParams, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """Recurring items plus each day's described events; duplicates kept. Defaults to ``as_of``.
+
+    Recurring items are repeated for every day by exploding a literal list of days, so
+    no join is needed; the result has an ``as_of`` column naming the day.
+    """
+    days = list(days) if days is not None else [p.as_of]
     spark = calendar.sparkSession
     recurring = recurring_items(spark, p).select(
         F.lit("recurring").alias("kind"),
@@ -104,12 +116,13 @@ def agenda_items(calendar: DataFrame, p: CourseParams) -> DataFrame:
         "listed",
         F.lit(None).cast("string").alias("description"),
         F.lit(None).cast("string").alias("host"),
+        F.explode(F.array(*[F.lit(d) for d in days])).alias("as_of"),
     )
-    events = describe(events_on_date(calendar, p), p).select(
+    events = describe(events_on_days(calendar, p, days), p).select(
         F.lit("event").alias("kind"), "type", "starts", "ends", "name", "text",
-        F.lit(None).cast("int").alias("listed"), "description", "host",
+        F.lit(None).cast("int").alias("listed"), "description", "host", F.col("event_date").alias("as_of"),
     )
-    return recurring.unionByName(events).withColumn("as_of", F.lit(p.as_of))
+    return recurring.unionByName(events)
 
 
 def agenda_order(items: DataFrame) -> DataFrame:
@@ -127,9 +140,9 @@ def agenda_order(items: DataFrame) -> DataFrame:
     return items.withColumn("item_pos", F.row_number().over(w).cast("bigint"))
 
 
-def agenda_text(calendar: DataFrame, p: CourseParams) -> DataFrame:
-    """One row per day: the ordered agenda lines and the full agenda text."""
-    ordered = agenda_order(agenda_items(calendar, p))
+def agenda_text(calendar: DataFrame, p: CourseParams, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """One row per day (default ``as_of``): the ordered agenda lines and the full agenda text."""
+    ordered = agenda_order(agenda_items(calendar, p, days))
     line = F.concat(
         F.lit("- "), F.coalesce("starts", F.lit("")), F.lit("-"), F.coalesce("ends", F.lit("")), F.lit(": "),
         F.coalesce("text", F.lit("")),

@@ -5,17 +5,17 @@ from __future__ import annotations
 import pytest
 
 from cohortflow import jobs
-from cohortflow.plans import agenda_sql, messages_sql, roster_sql, support_sql
+from cohortflow.plans import agenda_sql, digests_sql, messages_sql, roster_sql, support_sql
 from compare import assert_same, duck_for
 
-SQL_MODULES = [roster_sql, agenda_sql, messages_sql, support_sql]
+SQL_MODULES = [roster_sql, agenda_sql, messages_sql, support_sql, digests_sql]
 
 
 def _cases() -> list[tuple[str, str]]:
     cases = []
     for module in SQL_MODULES:
         for attr in dir(module):
-            if attr.endswith("_SQL") and attr not in ("ROSTER_COLUMNS_SQL",) and hasattr(jobs, attr[:-4].lower()):
+            if attr.endswith("_SQL") and attr != "ROSTER_COLUMNS_SQL" and hasattr(jobs, attr[:-4].lower()):
                 cases.append((attr[:-4].lower(), getattr(module, attr)))
     return sorted(cases)
 
