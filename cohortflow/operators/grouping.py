@@ -44,12 +44,8 @@ def number_rooms(
     ordering is over one row per group.
     """
     per_room = chunked.groupBy(group, "local_room").agg(F.count(F.lit(1)).alias("size"))
-    groups = per_room.groupBy(group).agg(F.count(F.lit(1)).alias("_rooms"), F.sum("size").alias("_learners"))
-    key = F.col(group).asc_nulls_last() if nulls_last else F.col(group).asc_nulls_first()
-    earlier = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    groups = groups.withColumn("_base", F.coalesce(F.sum("_rooms").over(earlier), F.lit(0)) + F.lit(first_room))
-    groups = groups.withColumn("group_start", F.coalesce(F.sum("_learners").over(earlier), F.lit(0)))
-    numbered = _null_safe_join(per_room, groups.select(group, "_base", "group_start"), [group])
+    groups = group_offsets(per_room, group, first_room, nulls_last)
+    numbered = _null_safe_join(per_room, F.broadcast(groups), [group])
     return numbered.select(
         group,
         F.col("local_room").cast("bigint").alias("local_room"),
@@ -59,6 +55,20 @@ def number_rooms(
     )
 
 
+def group_offsets(per_room: DataFrame, group: str, first_room: int, nulls_last: bool = True) -> DataFrame:
+    """One row per group: ``_base`` (its first room number) and ``group_start`` (learners before it).
+
+    ``per_room`` has one row per (group, local_room) with its ``size``. The result has one
+    row per group, so it is safe to broadcast.
+    """
+    groups = per_room.groupBy(group).agg(F.count(F.lit(1)).alias("_rooms"), F.sum("size").alias("_learners"))
+    key = F.col(group).asc_nulls_last() if nulls_last else F.col(group).asc_nulls_first()
+    earlier = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.withColumn("_base", F.coalesce(F.sum("_rooms").over(earlier), F.lit(0)) + F.lit(first_room))
+    groups = groups.withColumn("group_start", F.coalesce(F.sum("_learners").over(earlier), F.lit(0)))
+    return groups.select(group, "_base", "group_start")
+
+
 def run_spans(df: DataFrame, by: Sequence[str], value: str, row: str) -> DataFrame:
     """Maximal runs of consecutive ``row`` numbers sharing ``value`` within ``by``.
 

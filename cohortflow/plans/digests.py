@@ -62,7 +62,7 @@ def group_digest(
     text = F.concat(
         greeting, F.lit("\n"), F.col("_agenda"), F.array_join(F.transform("_l", lambda x: x["line"]), "\n")
     )
-    joined = pages.withColumn("as_of", F.lit(p.as_of)).join(agenda, "as_of", "left")
+    joined = pages.withColumn("as_of", F.lit(p.as_of)).join(F.broadcast(agenda), "as_of", "left")
     return joined.select(
         "group_name", "page", F.col("first_room").cast("bigint"), F.col("last_room").cast("bigint"),
         F.col("n_rooms").cast("bigint"), text.alias("text"),
@@ -95,4 +95,4 @@ def channel_digest(chat: DataFrame, calendar: DataFrame, p: CourseParams, freq:
         F.array_join(F.transform("_s", lambda x: x["section"]), "\n").alias("text"),
     )
     channels = chat.select("channel").distinct().withColumn("week_start", F.lit(days[0]))
-    return channels.join(week, "week_start").select("channel", "week_start", "n_days", "text")
+    return channels.join(F.broadcast(week), "week_start").select("channel", "week_start", "n_days", "text")

@@ -95,7 +95,8 @@ def personal_messages(
     day = agenda.select("as_of", F.col("text").alias("_agenda")).join(
         notice.select("as_of", "notice"), "as_of", "left"
     )
-    joined = people.join(day, "as_of", "left")
+    # One row per day: broadcast, never a shuffle of all learners onto the date key.
+    joined = people.join(F.broadcast(day), "as_of", "left")
     room_sentence = F.replace(F.lit(w.room_sentence), F.lit("{room}"), F.col("room").cast("string"))
     mates_sentence = F.when(
         F.col("names_text").isNotNull(), F.replace(F.lit(w.roommates_sentence), F.lit("{names}"), F.col("names_text"))

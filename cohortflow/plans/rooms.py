@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.config import CourseParams
 from cohortflow.functions.text import capitalize_first, display_name
-from cohortflow.operators.grouping import chunk_with_tail_merge, number_rooms
+from cohortflow.operators.grouping import chunk_with_tail_merge, group_offsets, number_rooms
 from cohortflow.operators.ranking import _null_safe_join, ordered_position
 from cohortflow.plans.roster import roster_sort
 
@@ -53,11 +53,13 @@ def seating(roster: DataFrame, p: CourseParams) -> DataFrame:
     ``group_start + local_room * group_size``; report rows need no further sort.
     """
     chunks = chunked(roster, p)
-    numbers = number_rooms(chunks, "group_name", p.first_room, nulls_last=True).select(
-        "group_name", "local_room", "room", "group_start"
+    per_room = chunks.groupBy("group_name", "local_room").agg(F.count(F.lit(1)).alias("size"))
+    groups = group_offsets(per_room, "group_name", p.first_room, nulls_last=True)
+    seated = _null_safe_join(chunks, F.broadcast(groups), ["group_name"])
+    seated = seated.withColumn("room", (F.col("_base") + F.col("local_room")).cast("bigint"))
+    return seated.select(
+        "user_id", "group_name", "room", "seat", "position", "local_room", F.col("group_start").cast("bigint")
     )
-    seated = _null_safe_join(chunks, numbers, ["group_name", "local_room"])
-    return seated.select("user_id", "group_name", "room", "seat", "position", "local_room", "group_start")
 
 
 def seat_learners(roster: DataFrame, p: CourseParams) -> DataFrame:

@@ -289,7 +289,9 @@ def fold_groups(roster: DataFrame, p: CourseParams, project: str = "project_name
         .groupBy(project)
         .agg(F.count(F.lit(1)).alias("_source_n"))
     )
-    joined = roster.join(small, project, "left")
+    # At most one row (the fold's source project), so it is broadcast: a shuffle join on
+    # the project name would put a whole project's learners into one task.
+    joined = roster.join(F.broadcast(small), project, "left")
     folded = F.when(F.col("_source_n") < F.lit(fold.threshold), F.lit(fold.target)).otherwise(F.col(project))
     return joined.withColumn("group_name", folded).drop("_source_n")
 
