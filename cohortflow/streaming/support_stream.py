@@ -1,63 +1,80 @@
 """Support request counts per channel and day, kept current while the chat export streams in.
 
-The export lands as files in a folder. A Structured Streaming query reads them in
-arrival order, drops exact repeats, and counts the support bot's requests per
-(channel, UTC day) with a watermark, so rows written days after their time still
-count in their own day while state for long-closed days is released.
-
-Each micro-batch writes the counts it changed to ``updates/batch=<id>``, replacing
-that batch's folder if the batch is replayed after a failure; together with the
-checkpoint this gives exactly-once results across stops and restarts. The current
-counts are, per key, the row of the latest batch that touched it.
+The export lands as files in a folder; a Structured Streaming query reads them in
+arrival order. Rows may arrive any time after their timestamp, so nothing is dropped
+as late. Instead each micro-batch:
+
+1. keeps the support bot's rows, keyed by a hash of every stored column (exact repeats
+   share a key) and by the UTC day of their time;
+2. appends to ``rows/`` (partitioned by day) only the keys not already stored for those
+   days, so a replayed batch adds nothing;
+3. recounts just the days the batch touched from ``rows/`` and replaces those days in
+   ``counts/``.
+
+Both steps are idempotent, so with the streaming checkpoint a stop and restart neither
+loses nor double-counts rows. Work per batch is bounded by the days it touches.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow.config import CourseParams
-from cohortflow.functions.dates import epoch_micros, epoch_to_ntz
-from cohortflow.plans.support import answered
+from cohortflow.functions.dates import epoch_to_ntz
+from cohortflow.plans.support import CHAT_COLUMNS, answered
 from cohortflow.schemas import CHAT_MESSAGES
+from cohortflow.sinks.files import write_partition
 
-DEFAULT_LATENESS = "4 days"
 KEY = ["channel", "day"]
 
 
-def support_counts(stream: DataFrame, bot_id: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming counts per (channel, day) of distinct support-bot rows: total and answered."""
+def support_rows(chat: DataFrame, bot_id: str) -> DataFrame:
+    """Distinct support-bot rows with their UTC day, answered flag and a key over all columns."""
     rows = (
-        stream.where(F.col("bot_id") == bot_id)
-        .withColumn("event_time", F.timestamp_micros(epoch_micros("ts")))
-        .where(F.col("event_time").isNotNull())
+        chat.where(F.col("bot_id") == bot_id)
         .withColumn("day", F.to_date(epoch_to_ntz("ts")))
-        .withColumn("_reactions", F.to_json("reactions"))
-        .withColumn("_answered", answered())
-        .withWatermark("event_time", lateness)
+        .where(F.col("day").isNotNull())
+        .withColumn("_key", F.sha2(F.to_json(F.struct(*CHAT_COLUMNS)), 256))
+        .withColumn("answered", answered())
     )
-    distinct = rows.dropDuplicates(
-        ["channel", "ts", "user", "bot_id", "text", "_reactions", "latest_reply", "reply_count", "event_time"]
-    )
-    return distinct.groupBy("channel", "day", F.window("event_time", "1 day")).agg(
-        F.count(F.lit(1)).alias("total"), F.count_if("_answered").alias("answered")
-    ).drop("window")
+    return rows.select("day", "_key", "channel", "answered").dropDuplicates(["day", "_key"])
+
+
+def count_days(rows: DataFrame) -> DataFrame:
+    """Counts per (channel, day): total distinct requests, answered, waiting."""
+    return rows.groupBy(*KEY).agg(
+        F.count(F.lit(1)).cast("bigint").alias("total"),
+        F.count_if("answered").cast("bigint").alias("answered"),
+    ).withColumn("waiting", (F.col("total") - F.col("answered")).cast("bigint"))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _writer(out_dir: str):
-    updates = os.path.join(out_dir, "updates")
+def _batch_writer(out_dir: str, bot_id: str):
+    rows_path = os.path.join(out_dir, "rows")
+    counts_path = os.path.join(out_dir, "counts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(updates)
-        )
+        spark = batch.sparkSession
+        fresh = support_rows(batch, bot_id).checkpoint(eager=True)
+        # The days one batch touches are few (a batch covers a stretch of the export).
+        days = [r.day for r in fresh.select("day").distinct().collect()]
+        if not days:
+            return
+        if _exists(spark, rows_path):
+            stored = spark.read.parquet(rows_path).where(F.col("day").isin(days)).select("day", "_key")
+            fresh = fresh.join(stored, ["day", "_key"], "left_anti")
+        fresh.write.mode("append").partitionBy("day").parquet(rows_path)
+        touched = spark.read.parquet(rows_path).where(F.col("day").isin(days))
+        write_partition(count_days(touched), counts_path, "day")
 
     return write
 
@@ -69,30 +86,21 @@ def start_support_counts(
     checkpoint: str,
     params: CourseParams | None = None,
     files_per_trigger: int = 1,
-    lateness: str = DEFAULT_LATENESS,
 ) -> StreamingQuery:
     """Process every file now in ``source_dir`` (then stop); rerun to pick up new files."""
     p = params or CourseParams()
     stream = spark.readStream.schema(CHAT_MESSAGES).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
-    counts = support_counts(stream, p.support_bot_id, lateness)
     return (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_writer(out_dir))
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(_batch_writer(out_dir, p.support_bot_id))
         .trigger(availableNow=True)
         .start()
     )
 
 
 def current_support_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest count per (channel, day) written by the stream."""
-    updates = spark.read.parquet(os.path.join(out_dir, "updates"))
-    latest = Window.partitionBy(*KEY).orderBy(F.col("batch").desc())
-    rows = updates.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
-    return rows.select(
-        "channel",
-        "day",
-        F.col("total").cast("bigint"),
-        F.col("answered").cast("bigint"),
-        (F.col("total") - F.col("answered")).cast("bigint").alias("waiting"),
+    """The current count per (channel, day)."""
+    counts = spark.read.parquet(os.path.join(out_dir, "counts"))
+    return counts.select(
+        "channel", F.col("day").cast("date").alias("day"), "total", "answered", "waiting"
     )

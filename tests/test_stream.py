@@ -1,4 +1,4 @@
-"""The streaming support counts: late rows, repeats, and a restart from the checkpoint."""
+"""The streaming support counts: rows days or weeks late, repeats, and a restart from the checkpoint."""
 
 from __future__ import annotations
 
@@ -26,13 +26,16 @@ def test_counts_survive_restart_and_late_rows(spark, tmp_path):
         [msg("C1", ts(11, 9), "Di (t3)", reply="1.0"), msg("C1", ts(11, 9), "Di (t3)", reply="1.0"),
          msg("C1", ts(11, 12), "noise", bot="B0OTHER")],
         [msg("C1", ts(13, 9), "Ed"), msg("C1", ts(10, 23), "Late (t9)"), msg("C2", ts(10, 11), "Cy")],
+        # Weeks after the day it belongs to, and a repeat of a row counted long before.
+        [msg("C1", ts(2, 8), "Very late (t10)", reply="2.0"), msg("C1", ts(10, 9), "Ann (t1)")],
     ]
     for i, rows in enumerate(files):
         spark.createDataFrame(rows, CHAT_MESSAGES).coalesce(1).write.mode("append").parquet(landing)
-        if i in (1, 2):
+        if i in (1, 3):
             ST.start_support_counts(spark, landing, out, ckpt).awaitTermination()
     got = sorted(tuple(r) for r in ST.current_support_counts(spark, out).collect())
     assert got == [
+        ("C1", dt.date(2026, 1, 2), 1, 1, 0),
         ("C1", dt.date(2026, 1, 10), 3, 1, 2),
         ("C1", dt.date(2026, 1, 11), 1, 1, 0),
         ("C1", dt.date(2026, 1, 13), 1, 0, 1),
