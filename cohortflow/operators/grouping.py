@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.operators.ranking import _null_safe_join, ordered_position
+from cohortflow.operators.ranking import null_safe_join, ordered_position
 
 
 def room_count(n: Column, size: int) -> Column:
@@ -45,7 +45,7 @@ def number_rooms(
     """
     per_room = chunked.groupBy(group, "local_room").agg(F.count(F.lit(1)).alias("size"))
     groups = group_offsets(per_room, group, first_room, nulls_last)
-    numbered = _null_safe_join(per_room, F.broadcast(groups), [group])
+    numbered = null_safe_join(per_room, F.broadcast(groups), [group])
     return numbered.select(
         group,
         F.col("local_room").cast("bigint").alias("local_room"),

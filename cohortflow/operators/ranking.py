@@ -25,11 +25,7 @@ _SLICE = "_slice"
 _LOCAL = "_local"
 
 
-def _names(cols: Sequence[str]) -> list[str]:
-    return list(cols)
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join on ``keys`` where a null key matches a null key (used for small lookup tables)."""
     r = right
     renamed = {k: f"_r_{k}" for k in keys}
@@ -57,7 +53,7 @@ def ordered_position(
     """
     spark = df.sparkSession
     n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by = _names(by)
+    by = list(by)
     group_sort = [F.col(c).asc_nulls_first() for c in by]
     ranged = df.repartitionByRange(n_slices, *group_sort, *order).withColumn(_SLICE, F.spark_partition_id())
     local = ranged.withColumn(
@@ -73,7 +69,7 @@ def ordered_position(
     if size_name:
         offsets = offsets.withColumn(size_name, F.sum("_n").over(Window.partitionBy(*by)))
     offsets = offsets.drop("_n")
-    joined = _null_safe_join(local, offsets, [_SLICE, *by])
+    joined = null_safe_join(local, offsets, [_SLICE, *by])
     return joined.withColumn(name, (F.col("_offset") + F.col(_LOCAL) - 1 + F.lit(start)).cast("bigint")).drop(
         _SLICE, _LOCAL, "_offset"
     )

@@ -136,7 +136,9 @@ def furthest_task(t: CourseTables, p: CourseParams) -> DataFrame:
 
 def projects_touched(t: CourseTables) -> DataFrame:
     """Number of distinct projects in which each learner completed a task."""
-    return completed_tasks(t).groupBy("user_id").agg(F.count_distinct("project_name").cast("bigint").alias("n_projects"))
+    # Same projection as furthest_task's input, so Spark reuses one join of the two big tables.
+    done = completed_tasks(t).select("user_id", "task_id", *TASK_FIELDS)
+    return done.groupBy("user_id").agg(F.count_distinct("project_name").cast("bigint").alias("n_projects"))
 
 
 def active_projects(t: CourseTables) -> DataFrame:
