@@ -1,10 +1,11 @@
 """The learner roster: who is active today, how far each learner has got, and in which state.
 
 Every function takes the course tables and the run parameters and returns a lazy
-DataFrame. All joins are on ``user_id`` (one shuffle per large input, after which the
-joins are co-partitioned) or against the small curriculum catalog, which Spark
-broadcasts on its measured size. Every per-learner choice is a top-1 per key, so no
-step ever sorts a whole group.
+DataFrame. Joins between learner-sized tables are on ``user_id`` (one shuffle per
+input, after which the joins are co-partitioned). Joins against the curriculum catalog
+broadcast the catalog side explicitly: the catalog has a fixed size whatever the number
+of learners, while learner tables are never broadcast on a size estimate. Every
+per-learner choice is a top-1 per key, so no step ever sorts a whole group.
 """
 
 from __future__ import annotations
@@ -85,7 +86,7 @@ def prune_and_rename(t: CourseTables) -> DataFrame:
 def latest_lesson(t: CourseTables) -> DataFrame:
     """Lessons of each learner's latest attempt; no earlier attempt is used as a fallback."""
     latest = latest_quiz(t).select("user_id", "quiz_id")
-    return latest.join(prune_and_rename(t), "quiz_id", "inner").select(
+    return latest.join(F.broadcast(prune_and_rename(t)), "quiz_id", "inner").select(
         "user_id", "quiz_id", "lesson_id", "lesson", "lesson_idx"
     )
 
@@ -118,7 +119,7 @@ def project_rank(t: CourseTables, p: CourseParams) -> DataFrame:
 def furthest_task(t: CourseTables, p: CourseParams) -> DataFrame:
     """Each learner's furthest completed task in curriculum order, whenever it was done."""
     ranks = project_rank(t, p).select("project_name", "project_idx")
-    done = completed_tasks(t).select("user_id", "task_id", *TASK_FIELDS).join(ranks, "project_name", "left")
+    done = completed_tasks(t).select("user_id", "task_id", *TASK_FIELDS).join(F.broadcast(ranks), "project_name", "left")
     best = first_per_key(
         done,
         ["user_id"],
@@ -145,7 +146,7 @@ def active_projects(t: CourseTables) -> DataFrame:
     """Active project enrolments with the catalog name; unknown projects drop out."""
     pe = t.project_enrolments.where(F.col("active")).select("user_id", "project_id")
     projects = t.course_projects.select(F.col("id").alias("project_id"), F.col("name").alias("project_name"))
-    return pe.join(projects, "project_id", "inner").select("user_id", "project_id", "project_name")
+    return pe.join(F.broadcast(projects), "project_id", "inner").select("user_id", "project_id", "project_name")
 
 
 def task_catalog(t: CourseTables) -> DataFrame:
@@ -161,7 +162,7 @@ def task_catalog(t: CourseTables) -> DataFrame:
         "project_id",
     )
     projects = t.course_projects.select(F.col("id").alias("project_id"), F.col("name").alias("project_name"))
-    flat = tasks.join(milestones, "milestone_id", "inner").join(projects, "project_id", "inner")
+    flat = tasks.join(F.broadcast(milestones), "milestone_id", "inner").join(F.broadcast(projects), "project_id", "inner")
     return flat.select(
         "task_id", "task", "task_idx", "milestone_id", "milestone", "milestone_idx", "duration", "project_id", "project_name"
     )
@@ -262,8 +263,8 @@ def _membership(core: DataFrame, t: CourseTables) -> DataFrame:
     in_project = catalog.select("project_name", "task").distinct().withColumn("_in", F.lit(True))
     ends = milestone_last_task(t).select("project_name", "task").distinct().withColumn("_ends", F.lit(True))
     return (
-        core.join(in_project, ["project_name", "task"], "left")
-        .join(ends, ["project_name", "task"], "left")
+        core.join(F.broadcast(in_project), ["project_name", "task"], "left")
+        .join(F.broadcast(ends), ["project_name", "task"], "left")
         .withColumn("in_active_project", F.coalesce(F.col("_in"), F.lit(False)))
         .withColumn("ends_milestone", F.coalesce(F.col("_ends"), F.lit(False)))
         .drop("_in", "_ends")
