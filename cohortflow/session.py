@@ -25,6 +25,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     # still broadcasts a side whose measured shuffle size is small.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
+    # Checkpointed intermediates are removed by Spark once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
