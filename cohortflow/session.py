@@ -20,8 +20,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # No broadcast on file-size estimates: compressed Parquet understates a learner table's
-    # memory size. The jobs broadcast catalog tables explicitly, and adaptive execution
+    # No broadcast on file-size estimates: a learner table's compressed Parquet can be 100x
+    # smaller than its rows in memory (copied catalog names compress to almost nothing).
+    # The jobs broadcast catalog and one-row tables explicitly, and adaptive execution
     # still broadcasts a side whose measured shuffle size is small.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
