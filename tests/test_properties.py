@@ -47,3 +47,15 @@ def test_daily_run_rerun_is_stable(spark, sf_small, tmp_path):
     archived = spark.read.parquet(f"{out}/checklist_archive").collect()
     assert {r.archive_day for r in archived} == {"12-1-2026"}
     assert len(archived) == len(first)
+
+
+def test_rooms_do_not_depend_on_partitioning(spark, sf_small):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = sorted(tuple(r) for r in jobs.rooms_by_project(spark, sf_small).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        b = sorted(tuple(r) for r in jobs.rooms_by_project(spark, sf_small).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b
