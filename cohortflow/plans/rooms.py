@@ -141,10 +141,11 @@ def roommates(seated: DataFrame, roster: DataFrame) -> DataFrame:
     named = seated.select("user_id", "room", "seat").join(
         roster.select("user_id", display_name().alias("display_name")), "user_id"
     )
-    members = named.groupBy("room").agg(
-        F.array_sort(F.collect_list(F.struct("seat", "user_id", "display_name"))).alias("_members")
+    # A room holds at most group_size + group_size // 2 learners, so the window is small.
+    in_room = Window.partitionBy("room").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    joined = named.withColumn(
+        "_members", F.array_sort(F.collect_list(F.struct("seat", "user_id", "display_name")).over(in_room))
     )
-    joined = named.select("user_id", "room").join(members, "room")
     others = F.filter("_members", lambda m: m["user_id"] != F.col("user_id"))
     return joined.select(
         "user_id",
