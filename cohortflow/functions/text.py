@@ -60,12 +60,3 @@ def spark_format(template: str) -> str:
     """Turn a ``{0} ... {1}`` template into a ``format_string`` pattern with numbered slots."""
     escaped = template.replace("%", "%%")
     return re.sub(r"\{(\d+)\}", lambda m: f"%{int(m.group(1)) + 1}$s", escaped)
-
-
-def fill_template(template: str, **slots: Column) -> Column:
-    """Fill a ``{name}`` template with column values; missing values show as '---'."""
-    names = list(slots)
-    pattern = template.replace("%", "%%")
-    for i, name in enumerate(names):
-        pattern = pattern.replace("{" + name + "}", f"%{i + 1}$s")
-    return F.format_string(pattern, *[dashes_if_null(slots[n]) for n in names])

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
-    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -70,8 +69,3 @@ TABLES: dict[str, StructType] = {
     "course_lessons": COURSE_LESSONS,
     "calendar_entries": CALENDAR_ENTRIES,
 }
-
-# Fixed-size tables: the curriculum catalog and the calendar do not grow with learners.
-CATALOG_TABLES = ("course_projects", "course_milestones", "course_tasks", "course_lessons", "calendar_entries")
-
-DATE = DateType()
