@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cohortflow.config import CourseParams
@@ -80,3 +82,30 @@ def test_greeting_index_is_the_md5_rule(spark):
     got = [r[0] for r in df.select(greeting_index(p)).collect()]
     expected = [int(hashlib.md5(f"{u}|2026-01-13".encode()).hexdigest()[:8], 16) % 8 for u in ids]
     assert got == expected
+
+
+LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZéÉüÜøØłŁçÇ -'"
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet=LETTERS, max_size=12), min_size=1, max_size=6))
+def test_capitalize_first_matches_python(spark, words):
+    got = _one(spark, capitalize_first("x"), "x string", *words)
+    assert got == [w[:1].upper() + w[1:].lower() for w in words]
+
+
+def _phrase(names: list[str]) -> str | None:
+    if not names:
+        return None
+    if len(names) == 1:
+        return names[0]
+    if len(names) == 2:
+        return f"{names[0]} and {names[1]}"
+    return ", ".join(names[:-1]) + ", and " + names[-1]
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.lists(st.text(alphabet=LETTERS, min_size=1, max_size=8), max_size=6), min_size=1, max_size=5))
+def test_name_list_matches_python(spark, lists):
+    df = spark.createDataFrame([(names,) for names in lists], "names array<string>")
+    assert [r[0] for r in df.select(name_list("names")).collect()] == [_phrase(n) for n in lists]
