@@ -260,11 +260,16 @@ def _roster_core(t: CourseTables, p: CourseParams) -> DataFrame:
 def _membership(core: DataFrame, t: CourseTables) -> DataFrame:
     """Add ``in_active_project`` and ``ends_milestone`` by matching task names."""
     catalog = task_catalog(t)
-    in_project = catalog.select("project_name", "task").distinct().withColumn("_in", F.lit(True))
-    ends = milestone_last_task(t).select("project_name", "task").distinct().withColumn("_ends", F.lit(True))
+    last = milestone_last_task(t).select("task_id", F.lit(True).alias("_last"))
+    # One row per (project, task name) of the catalog: whether that name ends a milestone.
+    flags = (
+        catalog.join(F.broadcast(last), "task_id", "left")
+        .groupBy("project_name", "task")
+        .agg(F.max(F.coalesce(F.col("_last"), F.lit(False))).alias("_ends"))
+        .withColumn("_in", F.lit(True))
+    )
     return (
-        core.join(F.broadcast(in_project), ["project_name", "task"], "left")
-        .join(F.broadcast(ends), ["project_name", "task"], "left")
+        core.join(F.broadcast(flags), ["project_name", "task"], "left")
         .withColumn("in_active_project", F.coalesce(F.col("_in"), F.lit(False)))
         .withColumn("ends_milestone", F.coalesce(F.col("_ends"), F.lit(False)))
         .drop("_in", "_ends")
