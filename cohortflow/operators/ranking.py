@@ -3,10 +3,9 @@
 ``ordered_position`` numbers rows 0, 1, 2, ... (or from any start) inside each group
 in a given order. The obvious ``row_number().over(Window.partitionBy(group))`` puts
 each group into one task, and the course has about five groups, so at scale five
-tasks would sort everything. Instead the rows are range-partitioned on the full sort
-key (group first), each slice is numbered locally, and every slice learns how many
-rows of its group lie in earlier slices from a tiny table of per-slice counts. A hot
-group simply spans many slices. The same idea underlies Spark's ``zipWithIndex``.
+tasks would sort everything. Instead the rows are range-partitioned and sorted on the
+full sort key (group first), and a tiny table of per-slice counts says how many rows of
+a group lie in earlier slices. A hot group simply spans many slices.
 
 ``first_per_key`` keeps the first row per key in a given order. Spark plans it as a
 ``WindowGroupLimit`` that already trims rows before the shuffle.
@@ -23,6 +22,8 @@ from cohortflow.session import checkpoint_dir
 
 _SLICE = "_slice"
 _LOCAL = "_local"
+# Tables of up to this many narrow rows (a few MB) may be sent to every executor.
+BROADCAST_ROWS = 100_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,6 +36,13 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     return left.join(r, cond, "inner").drop(*renamed.values())
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` stored once, with a broadcast hint only if it has at most ``max_rows`` rows."""
+    checkpoint_dir(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    return F.broadcast(stored) if stored.limit(max_rows + 1).count() <= max_rows else stored
+
+
 def ordered_position(
     df: DataFrame,
     order: Sequence[Column],
@@ -48,29 +56,30 @@ def ordered_position(
 
     ``order`` must end in a unique tie-break so that ranks are deterministic. Ranks run
     from ``start`` without gaps. With ``size_name`` the group's row count is added too.
-    Null group values form their own group. The numbered rows are checkpointed once
-    (reliably, to the session's checkpoint folder), so this runs a job when called.
+    Null group values form their own group. The rows are shuffled once, by range, and the
+    sorted rows are checkpointed (reliably, to the session's checkpoint folder), so this
+    runs jobs when called.
     """
     spark = df.sparkSession
-    n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     by = list(by)
-    group_sort = [F.col(c).asc_nulls_first() for c in by]
-    ranged = df.repartitionByRange(n_slices, *group_sort, *order).withColumn(_SLICE, F.spark_partition_id())
-    local = ranged.withColumn(
-        _LOCAL, F.row_number().over(Window.partitionBy(_SLICE, *by).orderBy(*order))
+    n_slices = slices or max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
-    # The slice counts and the rows both come from this numbering; storing it once keeps
-    # the input from being computed twice and pins the slice of every row.
+    key = [*[F.col(c).asc_nulls_first() for c in by], *order]
+    # Within a slice the ids count up by one in sort order; their upper bits number the slice.
+    ranged = df.repartitionByRange(n_slices, *key).sortWithinPartitions(*key)
     checkpoint_dir(spark)
-    local = local.checkpoint(eager=True)
-    sizes = local.groupBy(_SLICE, *by).agg(F.max(_LOCAL).alias("_n"))
+    local = ranged.withColumn(_LOCAL, F.monotonically_increasing_id()).checkpoint(eager=True)
+    local = local.withColumn(_SLICE, F.shiftright(_LOCAL, 33))
+
+    parts = local.groupBy(_SLICE, *by).agg(F.min(_LOCAL).alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    offsets = parts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first"))
     if size_name:
         offsets = offsets.withColumn(size_name, F.sum("_n").over(Window.partitionBy(*by)))
-    offsets = offsets.drop("_n")
-    joined = null_safe_join(local, offsets, [_SLICE, *by])
-    return joined.withColumn(name, (F.col("_offset") + F.col(_LOCAL) - 1 + F.lit(start)).cast("bigint")).drop(
+    # About one row per slice and group, so the rows themselves are normally not shuffled again.
+    joined = null_safe_join(local, broadcast_if_small(offsets.drop("_n", "_first")), [_SLICE, *by])
+    return joined.withColumn(name, (F.col("_offset") + F.col(_LOCAL) + F.lit(start)).cast("bigint")).drop(
         _SLICE, _LOCAL, "_offset"
     )
 

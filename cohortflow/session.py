@@ -8,8 +8,10 @@ scratch folder of its own.
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,6 +65,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers, once per application."""
+    sc = spark.sparkContext
+    if sc.applicationId not in _shipped:
+        package = Path(__file__).resolve().parent
+        archive = shutil.make_archive(
+            f"{tempfile.mkdtemp(prefix='cohortflow-')}/cohortflow", "zip", package.parent, package.name
+        )
+        sc.addPyFile(archive)
+        _shipped.add(sc.applicationId)
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the shared checkpoint folder for one run."""
     return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
