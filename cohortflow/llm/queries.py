@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortflow.llm.mixing import mix_sources
 from cohortflow.llm.packing import pack_documents
+from cohortflow.llm.search import floored, nearest
+from cohortflow.llm.substrings import remove_repeats
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 
@@ -37,9 +40,17 @@ near_duplicate_documents = None
 
 document_quality = None
 
-deduplicated_passages = None
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 35 words found elsewhere, and a digest of the rest."""
+    kept = remove_repeats(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector, by integer inner product."""
+    vectors = floored(table(spark, folder, "embeddings"), "embedding")
+    return nearest(vectors, vectors.where("vec_id % 50 = 0"), 5)
 
-nearest_vectors = None
 
 document_secrets = None
 
