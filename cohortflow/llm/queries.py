@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortflow.llm.mixing import mix_sources
 from cohortflow.llm.packing import pack_documents
 from cohortflow.llm.search import floored, nearest
+from cohortflow.llm.simhash import near_duplicates
 from cohortflow.llm.substrings import remove_repeats
 
 TOKENIZER_NAME = "word_bpe_49k.json"
@@ -36,7 +37,11 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
-near_duplicate_documents = None
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint and the group of near copies that it belongs to."""
+    found = near_duplicates(table(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
 
 document_quality = None
 
