@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.llm.licenses import scan_licences
 from cohortflow.llm.mixing import mix_sources
 from cohortflow.llm.packing import pack_documents
+from cohortflow.llm.quality_rules import quality_rules
 from cohortflow.llm.search import floored, nearest
 from cohortflow.llm.simhash import near_duplicates
 from cohortflow.llm.substrings import remove_repeats
@@ -61,6 +63,13 @@ document_secrets = None
 
 personal_data_spans = None
 
-document_outliers = None
+def document_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the quality rules and are no outliers in their language and source."""
+    judged = quality_rules(table(spark, folder, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
 
-document_licenses = None
\ No newline at end of file
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    return scan_licences(table(spark, folder, "documents"))

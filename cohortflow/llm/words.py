@@ -16,8 +16,16 @@ import pyarrow as pa
 # Texts handled together; longer single texts are still taken whole.
 SLICE_BYTES = 1 << 21
 
-_SPACES = np.zeros(256, bool)
-_SPACES[[0x20, *range(0x09, 0x0E)]] = True
+def byte_set(values: bytes | range) -> np.ndarray:
+    """For every byte value, whether it is one of ``values``."""
+    found = np.zeros(256, bool)
+    found[list(values)] = True
+    return found
+
+
+SPACES = byte_set(b" \t\n\v\f\r")
+
+_FOLDED = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 # Constants of the hashes: odd, so that multiplying by them loses nothing.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -68,20 +76,32 @@ class Texts:
         """The number of the text that each word belongs to."""
         return np.repeat(np.arange(len(self)), np.diff(self.first_word))
 
+    def count(self, marked: np.ndarray) -> np.ndarray:
+        """How many of each text's bytes are ``marked``."""
+        return np.diff(np.append(0, np.cumsum(marked))[self.bounds])
+
+    def count_words(self, marked: np.ndarray) -> np.ndarray:
+        """How many of each text's words are ``marked``."""
+        return np.diff(np.append(0, np.cumsum(marked))[self.first_word])
+
     def word_hashes(self) -> np.ndarray:
         """A 64-bit hash of every word's bytes."""
-        if not len(self.starts):
+        return self.hashes(self.starts, self.ends)
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each ``data[start : end]``; no start may lie at the end of the data."""
+        if not len(starts):
             return np.zeros(0, np.uint64)
         base = 0xD6E8FEB86659FD93
         sums = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[self.data] * _powers(len(self.data), base), out=sums[1:])
-        shift = _powers(len(self.data), _inverse(base))[self.starts]
-        return mixed((sums[self.ends] - sums[self.starts]) * shift)
+        shift = _powers(len(self.data), _inverse(base))[starts]
+        return mixed((sums[ends] - sums[starts]) * shift)
 
 
-def split_words(data: np.ndarray, bounds: np.ndarray) -> Texts:
+def split_words(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray = SPACES) -> Texts:
     """Find the words of the texts ``data[bounds[i] : bounds[i + 1]]``."""
-    inside = ~_SPACES[data]
+    inside = ~separators[data]
     before = np.empty_like(inside)
     before[:1] = False
     before[1:] = inside[:-1]
@@ -108,14 +128,20 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, Texts]]:
-    """The column's texts, split into words, a few MB at a time: ``(from row, to row, texts)``."""
+def slices(
+    column: pa.Array, size: int = SLICE_BYTES, separators: np.ndarray = SPACES, fold: bool = False
+) -> Iterator[tuple[int, int, Texts]]:
+    """The column's texts, split into words, a few MB at a time: ``(from row, to row, texts)``.
+
+    With ``fold``, A-Z become lower case.
+    """
     data, bounds = text_buffers(column)
     row, rows = 0, len(bounds) - 1
     while row < rows:
         to = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, "right")) - 1)
         part = bounds[row : to + 1]
-        yield row, to, split_words(data[part[0] : part[-1]], part - part[0])
+        taken = data[part[0] : part[-1]]
+        yield row, to, split_words(_FOLDED[taken] if fold else taken, part - part[0], separators)
         row = to
 
 
@@ -128,3 +154,14 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
     np.cumsum(words * _powers(len(words), base), out=sums[1:])
     starts = np.arange(len(words) - length + 1)
     return mixed((sums[length:] - sums[:-length]) * _powers(len(words), _inverse(base))[starts])
+
+
+def repeated_within(texts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes occur twice or more in their text, and which of these are not the first there."""
+    whole = mixed(hashes + mixed(texts.astype(np.uint64) + np.uint64(1)))
+    order = np.argsort(whole, kind="stable")
+    same = np.diff(whole[order]) == 0
+    again, repeated = np.zeros(len(whole), bool), np.zeros(len(whole), bool)
+    again[order[1:][same]] = True
+    repeated[order[:-1][same]] = True
+    return repeated | again, again
