@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.llm.classifier import QualityModel, fit_quality, score_quality
 from cohortflow.llm.licenses import scan_licences
 from cohortflow.llm.mixing import mix_sources
 from cohortflow.llm.packing import pack_documents
+from cohortflow.llm.personal_data import fit_spans, personal_data
 from cohortflow.llm.quality_rules import quality_rules
 from cohortflow.llm.search import floored, nearest
 from cohortflow.llm.simhash import near_duplicates
@@ -45,7 +47,22 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-document_quality = None
+def held_out() -> Column:
+    """Whether a ``doc_id`` belongs to the fifth of the documents whose labels are not learnt from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def quality_model(spark: SparkSession, folder: str, docs: DataFrame) -> QualityModel:
+    """The quality model of the labelled documents that are not held out."""
+    return fit_quality(docs, table(spark, folder, "labels").where(~held_out()))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document would be labelled as good."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_quality(docs, quality_model(spark, folder, docs))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats 35 words found elsewhere, and a digest of the rest."""
@@ -61,7 +78,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 document_secrets = None
 
-personal_data_spans = None
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses, card and phone numbers of every document."""
+    docs = table(spark, folder, "documents")
+    return personal_data(docs, fit_spans(docs))
+
 
 def document_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the quality rules and are no outliers in their language and source."""
