@@ -14,8 +14,10 @@ from cohortflow.llm.packing import pack_documents
 from cohortflow.llm.personal_data import fit_spans, personal_data
 from cohortflow.llm.quality_rules import quality_rules
 from cohortflow.llm.search import floored, nearest
+from cohortflow.llm.secrets import findings, fit_secrets, rule_labels, scan_secrets
 from cohortflow.llm.simhash import near_duplicates
 from cohortflow.llm.substrings import remove_repeats
+from cohortflow.session import materialize
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 
@@ -76,7 +78,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return nearest(vectors, vectors.where("vec_id % 50 = 0"), 5)
 
 
-document_secrets = None
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Long values in documents, and which of them are secrets."""
+    found = materialize(findings(table(spark, folder, "documents")))
+    return scan_secrets(found, fit_secrets(rule_labels(found)))
+
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses, card and phone numbers of every document."""

@@ -1,12 +1,72 @@
-"""A corpus cleaned, deduplicated, mixed and packed for training, stage by stage."""
+"""A web corpus made into training sequences: filtered, deduplicated, redacted, mixed and packed.
+
+Each stage takes what its predecessor kept and returns documents with the columns they came with;
+the last returns the places of all documents in the packed sequences. Between stages the documents
+are written to the session's shared folder, so a lost executor costs no earlier stage.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortflow.llm.classifier import score_quality
+from cohortflow.llm.mixing import mix_sources, take_copies
+from cohortflow.llm.packing import pack_documents
+from cohortflow.llm.personal_data import fit_spans, redact
+from cohortflow.llm.queries import quality_model, tokenizer_file
+from cohortflow.llm.simhash import near_duplicates
+from cohortflow.session import scratch_dir
+
+
+def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the quality classifier accepts."""
+    return score_quality(docs, quality_model(spark, sf_dir, docs)).where("predicted = 1").select(*docs.columns)
+
+
+def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document, that with the smallest id, of each group of near copies.
+
+    Documents without an id can't be told apart and stay.
+    """
+    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+
+
+def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents with addresses, card and phone numbers replaced by their kind."""
+    redacted = redact(docs, fit_spans(docs))
+    if "n_chars" in docs.columns:
+        redacted = redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return redacted
+
+
+def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents as often as the mix of sources takes them."""
+    return take_copies(docs, mix_sources(docs))
+
+
+def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The place of every document in the training sequences."""
+    return pack_documents(docs, tokenizer_file())
+
 
-STAGES: list = []
+STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("quality_classifier", good_quality),
+    ("near_duplicates", one_of_each),
+    ("personal_data", without_personal_data),
+    ("source_mixing", mixed),
+    ("packing", packed),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``."""
-    return spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Apply the stages to the table ``documents`` in ``sf_dir``."""
+    docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
+    folder = scratch_dir(spark, "corpus")
+    for name, stage in STAGES[:-1]:
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
+    return STAGES[-1][1](spark, docs, sf_dir)
