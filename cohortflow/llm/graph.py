@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.session import materialize
@@ -29,6 +29,11 @@ def forest(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return nodes[linked], nodes[root[linked]]
 
 
+def _pairs(*names: tuple[str, str]) -> Column:
+    """An array of ``node, root`` pairs made of the named columns."""
+    return F.array(*[F.struct(F.col(a).alias("node"), F.col(b).alias("root")) for a, b in names])
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, root``: the smallest node reachable from every linked node other than that smallest.
 
@@ -40,14 +45,14 @@ def components(links: DataFrame) -> DataFrame:
     links = materialize(links.distinct())
     state = None
     while True:
-        both = links.union(links.select("root", "node"))
+        both = links.select(F.explode(_pairs(("node", "root"), ("root", "node"))).alias("_link")).select("_link.*")
         nearest = both.groupBy("node").agg(F.min("root").alias("_least"))
         nearest = nearest.select(F.col("node").alias("_node"), F.least("node", "_least").alias("_least"))
         # Larger neighbours (the nodes of links whose root is _node) move to the smallest one.
         large = links.join(nearest, F.col("root") == F.col("_node")).select("node", F.col("_least").alias("root")).distinct()
         least = large.groupBy(F.col("node").alias("_node")).agg(F.min("root").alias("_least"))
         met = large.join(least, F.col("node") == F.col("_node"))
-        small = met.select("node", F.col("_least").alias("root")).union(met.select("root", "_least"))
+        small = met.select(F.explode(_pairs(("node", "_least"), ("root", "_least"))).alias("_link")).select("_link.*")
         links = materialize(small.where("node != root").distinct())
         hashed = F.pmod(F.xxhash64("node", "root"), F.lit(1 << 30))
         now = links.agg(F.count(F.lit(1)), F.sum(hashed), F.countDistinct("node")).first()
