@@ -51,9 +51,9 @@ def midnight(day: dt.date) -> Column:
 
 
 def epoch_micros(text: str | Column) -> Column:
-    """Epoch seconds text as whole microseconds (null when not a number)."""
+    """Epoch seconds text as whole microseconds (null when not a number or out of range)."""
     dec = _col(text).try_cast("decimal(22,6)")
-    return (dec * F.lit(1_000_000)).cast("bigint")
+    return (dec * F.lit(1_000_000)).try_cast("bigint")
 
 
 def epoch_to_ntz(text: str | Column) -> Column:

@@ -24,7 +24,7 @@ def capitalize_first(c: str | Column) -> Column:
     Unlike ``initcap``, words after a space or hyphen are not capitalized.
     """
     c = _col(c)
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 1 << 30)))
+    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substr(c, F.lit(2))))
 
 
 def display_name(preferred: str | Column = "preferred_name", first: str | Column = "first_name") -> Column:

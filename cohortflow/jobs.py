@@ -6,6 +6,8 @@ course's settings in ``CourseParams``; pass ``params`` to run another day or siz
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from cohortflow.plans import messages as MS
 from cohortflow.plans import rooms as M
 from cohortflow.plans import runs as RUN
 from cohortflow.plans import support as S
-from cohortflow.session import materialize, scratch_dir
+from cohortflow.session import materialize
 from cohortflow.sources.tables import CourseTables
 
 
@@ -162,9 +164,7 @@ def group_filter(
 
 def group_names(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
     t, p = _setup(spark, folder, params)
-    roster = R.learner_roster(t, p)
-    if p.by == "cohort":
-        roster = M.with_cohort_group(roster, p)
+    roster = M.grouped(R.learner_roster(t, p), p)
     return roster.groupBy("group_name").agg(F.count(F.lit(1)).cast("bigint").alias("learners"))
 
 
@@ -205,7 +205,7 @@ def rooms_and_roster(t: CourseTables, p: CourseParams) -> tuple[DataFrame, DataF
 
     Jobs that need several views of the rooms start from these stored rows.
     """
-    roster = materialize(R.learner_roster(t, p))
+    roster = materialize(M.grouped(R.learner_roster(t, p), p))
     return roster, materialize(M.seating(roster, p))
 
 
@@ -368,7 +368,7 @@ def checklist_frame(p: CourseParams, roster: DataFrame, seated: DataFrame) -> Da
     return MS.checklist(seated, roster, M.room_member_order(seated, roster), p)
 
 
-def daily_checklist(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+def attendance_checklist(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
     t, p = _setup(spark, folder, params)
     roster, seated = rooms_and_roster(t, p)
     return checklist_frame(p, roster, seated)
@@ -405,45 +405,53 @@ def support_summary(spark: SparkSession, folder: str, params: CourseParams | Non
 
 # ---------------------------------------------------------------- scheduled runs and their outputs
 #
-# Without an explicit ``out_dir`` each run writes to a fresh folder under the
-# session's checkpoint folder (shared storage on a cluster).
+# ``out_dir`` is the course's output folder, on storage that all executors share; each day's
+# run finds the previous day's checklist there.
 
 
 def daily_agenda_run(
-    spark: SparkSession, folder: str, params: CourseParams | None = None, out_dir: str | None = None
+    spark: SparkSession, folder: str, params: CourseParams | None = None, *, out_dir: str
+) -> DataFrame:
+    outbox = RUN.daily_agenda_run(spark, folder, out_dir, params)
+    return outbox.select("as_of", "user_id", "room", "route", "channel", "text")
+
+
+def cohort_agenda_run(
+    spark: SparkSession, folder: str, params: CourseParams | None = None, *, out_dir: str
 ) -> DataFrame:
-    return RUN.daily_agenda_run(spark, folder, out_dir or scratch_dir(spark, "daily-agenda"), params)
+    """The daily run with rooms, checklist and messages formed by cohort."""
+    return RUN.daily_agenda_run(spark, folder, out_dir, replace(params or CourseParams(), by="cohort"))
 
 
 def progress_report_run(
-    spark: SparkSession, folder: str, params: CourseParams | None = None, out_dir: str | None = None
+    spark: SparkSession, folder: str, params: CourseParams | None = None, *, out_dir: str
 ) -> DataFrame:
-    return RUN.progress_report_run(spark, folder, out_dir or scratch_dir(spark, "progress-report"), params)
+    return RUN.progress_report_run(spark, folder, out_dir, params)
 
 
 def support_summary_run(
-    spark: SparkSession, folder: str, params: CourseParams | None = None, out_dir: str | None = None
+    spark: SparkSession, folder: str, params: CourseParams | None = None, *, out_dir: str
 ) -> DataFrame:
-    return RUN.support_summary_run(spark, folder, out_dir or scratch_dir(spark, "support-summary"), params)
+    return RUN.support_summary_run(spark, folder, out_dir, params)
 
 
 def daily_archive(
-    spark: SparkSession, folder: str, params: CourseParams | None = None, out_dir: str | None = None
+    spark: SparkSession, folder: str, params: CourseParams | None = None, *, out_dir: str
 ) -> DataFrame:
     """Archive the checklist under the day before ``as_of`` and read that partition back."""
     t, p = _setup(spark, folder, params)
     roster, seated = rooms_and_roster(t, p)
-    return RUN.archive_checklist(checklist_frame(p, roster, seated), out_dir or scratch_dir(spark, "archive"), p)
+    return RUN.archive_checklist(checklist_frame(p, roster, seated), out_dir, p)
 
 
 def message_outbox(
-    spark: SparkSession, folder: str, params: CourseParams | None = None, out_dir: str | None = None
+    spark: SparkSession, folder: str, params: CourseParams | None = None, *, out_dir: str
 ) -> DataFrame:
     """Write the day's messages to the outbox partition and read it back."""
     t, p = _setup(spark, folder, params)
     roster, seated = rooms_and_roster(t, p)
     messages = personal_messages_frame(t, p, roster, seated)
-    back = RUN.write_outbox(messages, out_dir or scratch_dir(spark, "outbox"), p)
+    back = RUN.write_outbox(messages, out_dir, p)
     return back.select(*RUN.OUTBOX_COLUMNS)
 
 

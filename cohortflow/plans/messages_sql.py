@@ -114,7 +114,7 @@ WEEKDAY_NOTICE_SQL = _with(
     'office_hours' AS kind, CAST(NULL AS BIGINT) AS room,
     'Reminder: office hours with the instructors run today after the group work.' AS notice FROM extra"""
 )
-DAILY_CHECKLIST_SQL = _with("SELECT * FROM sheet")
+ATTENDANCE_CHECKLIST_SQL = _with("SELECT * FROM sheet")
 CHECKLIST_SPANS_SQL = _with(
     """SELECT 'room' AS kind, group_name, room, CAST(NULL AS VARCHAR) AS project, min(row_no) AS first_row,
       max(row_no) AS last_row FROM sheet GROUP BY group_name, room
@@ -140,5 +140,5 @@ MESSAGE_OUTBOX_SQL = "SELECT as_of, user_id, channel, route, text FROM (" + PERS
 DAILY_AGENDA_RUN_SQL = "SELECT as_of, user_id, room, route, channel, text FROM (" + PERSONAL_MESSAGES_SQL + ")"
 DAILY_ARCHIVE_SQL = (
     "SELECT '12-1-2026' AS archive_day, row_no, user_id, project, room, name, present, seen_instructor, "
-    "updated_tasks, comment FROM (" + DAILY_CHECKLIST_SQL + ")"
+    "updated_tasks, comment FROM (" + ATTENDANCE_CHECKLIST_SQL + ")"
 )

@@ -30,6 +30,11 @@ def with_cohort_group(roster: DataFrame, p: CourseParams) -> DataFrame:
     return roster.withColumn("group_name", cohort_label(F.col("start_date"), p))
 
 
+def grouped(roster: DataFrame, p: CourseParams) -> DataFrame:
+    """The roster with the room groups that ``p.by`` asks for: folded projects or cohorts."""
+    return with_cohort_group(roster, p) if p.by == "cohort" else roster
+
+
 def chunked(roster: DataFrame, p: CourseParams) -> DataFrame:
     """Zero-based position in roster order within each group, local room and seat."""
     cols = roster.select("user_id", "group_name", "project_idx", "milestone_idx", "task_idx", "lesson_idx")

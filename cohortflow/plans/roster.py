@@ -137,11 +137,21 @@ def furthest_task(t: CourseTables, p: CourseParams) -> DataFrame:
 
 def projects_touched(t: CourseTables) -> DataFrame:
     """Number of distinct projects in which each learner completed a task."""
-    # Same projection as furthest_task's input, so Spark reuses one join of the two big tables.
-    done = completed_tasks(t).select("user_id", "task_id", *TASK_FIELDS)
+    done = completed_tasks(t).select("user_id", "project_name")
     return done.groupBy("user_id").agg(F.count_distinct("project_name").cast("bigint").alias("n_projects"))
 
 
+def task_progress(t: CourseTables, p: CourseParams) -> DataFrame:
+    """``furthest_task`` and ``projects_touched`` together, from one join of the two big tables."""
+    ranks = project_rank(t, p).select("project_name", "project_idx")
+    done = completed_tasks(t).select("user_id", "task_id", *TASK_FIELDS).join(F.broadcast(ranks), "project_name", "left")
+    order = ["project_idx", "milestone_idx", "task_idx", "task_id"]
+    best = F.max(F.struct(*order, *[c for c in TASK_FIELDS if c not in order])).alias("best")
+    # The curriculum has few projects, so a learner's set of them is small.
+    touched = F.size(F.collect_set("project_name")).cast("bigint").alias("n_projects")
+    return done.groupBy("user_id").agg(best, touched).select("user_id", "best.*", "n_projects")
+
+
 def active_projects(t: CourseTables) -> DataFrame:
     """Active project enrolments with the catalog name; unknown projects drop out."""
     pe = t.project_enrolments.where(F.col("active")).select("user_id", "project_id")
@@ -227,6 +237,17 @@ def dedupe_keep_last(t: CourseTables, p: CourseParams) -> DataFrame:
     return first_per_key(enrich_learners(t, p), ["user_id"], keep_last_order())
 
 
+def _members(t: CourseTables, p: CourseParams) -> DataFrame:
+    """One row per roster learner: account, enrolment and active project."""
+    people = first_per_key(
+        placeholder_filter(t, p),
+        ["user_id"],
+        [F.col("start_date_iso").desc_nulls_last(), F.col("start_date").desc_nulls_last()],
+    ).select(*ACCOUNT_FIELDS, "start_date", "start_date_iso")
+    project = active_projects(t).groupBy("user_id").agg(F.max("project_name").alias("project_name"))
+    return people.join(project, "user_id", "inner")
+
+
 def _roster_core(t: CourseTables, p: CourseParams) -> DataFrame:
     """One row per roster learner with account, enrolment, lesson, task and project.
 
@@ -234,13 +255,7 @@ def _roster_core(t: CourseTables, p: CourseParams) -> DataFrame:
     before joining: the chosen candidate pairs the learner's best lesson with the
     highest active project name, because every lesson meets every project.
     """
-    people = first_per_key(
-        placeholder_filter(t, p),
-        ["user_id"],
-        [F.col("start_date_iso").desc_nulls_last(), F.col("start_date").desc_nulls_last()],
-    ).select(*ACCOUNT_FIELDS, "start_date", "start_date_iso")
-    project = active_projects(t).groupBy("user_id").agg(F.max("project_name").alias("project_name"))
-    furthest = furthest_task(t, p).select(
+    furthest = task_progress(t, p).select(
         "user_id",
         F.col("task_id").alias("furthest_task_id"),
         F.col("project_name").alias("task_project"),
@@ -249,9 +264,10 @@ def _roster_core(t: CourseTables, p: CourseParams) -> DataFrame:
         "task",
         "milestone_idx",
         "task_idx",
+        "n_projects",
     )
     return (
-        people.join(project, "user_id", "inner")
+        _members(t, p)
         .join(roster_lesson(t).select("user_id", "lesson", "lesson_idx"), "user_id", "left")
         .join(furthest, "user_id", "left")
     )
@@ -289,11 +305,15 @@ def status_label(p: CourseParams) -> F.Column:
     )
 
 
-def fold_groups(roster: DataFrame, p: CourseParams, project: str = "project_name") -> DataFrame:
-    """Add ``group_name``: the fold's source joins the target while it is below the threshold."""
+def fold_groups(roster: DataFrame, members: DataFrame, p: CourseParams, project: str = "project_name") -> DataFrame:
+    """Add ``group_name``: the fold's source joins the target while it is below the threshold.
+
+    ``members`` are the same learners before lessons and tasks are joined; counting them there
+    spares computing the roster twice.
+    """
     fold = p.fold
     small = (
-        roster.where(F.col(project) == fold.source)
+        members.where(F.col(project) == fold.source)
         .groupBy(project)
         .agg(F.count(F.lit(1)).alias("_source_n"))
     )
@@ -314,9 +334,8 @@ ROSTER_COLUMNS = [
 def roster_with_flags(t: CourseTables, p: CourseParams) -> DataFrame:
     """The roster plus the membership flags and project count behind its label."""
     core = _membership(_roster_core(t, p), t)
-    core = core.join(projects_touched(t), "user_id", "left")
     labelled = core.withColumn("status", status_label(p))
-    return fold_groups(labelled, p)
+    return fold_groups(labelled, _members(t, p), p)
 
 
 def learner_roster(t: CourseTables, p: CourseParams) -> DataFrame:

@@ -31,12 +31,11 @@ from cohortflow.plans import roster as R
 from cohortflow.plans import rooms as M
 from cohortflow.plans import support as S
 from cohortflow.session import materialize
-from cohortflow.sinks.files import read_report, write_partition, write_report
+from cohortflow.sinks.files import read_lines, read_report, replace_partition, write_report
 from cohortflow.sources.tables import CourseTables
 
 PROGRESS_REPORT_SCHEMA = StructType(
-    [StructField("row_no", LongType())]
-    + [StructField(c, StringType()) for c in ("first_name", "last_name", "project", "milestone", "task")]
+    [StructField(c, StringType()) for c in ("first_name", "last_name", "project", "milestone", "task")]
 )
 
 CHECKLIST_SCHEMA = StructType(
@@ -59,6 +58,11 @@ CHECKLIST_SCHEMA = StructType(
     ]
 )
 
+# The stored checklist also says which day it is for.
+STORED_CHECKLIST_SCHEMA = StructType([*CHECKLIST_SCHEMA.fields, StructField("as_of", StringType())])
+# What staff enter by hand.
+MARKS = ["present", "seen_instructor", "updated_tasks", "comment"]
+
 ARCHIVE_COLUMNS = ["archive_day", "row_no", "user_id", "project", "room", "name", "present", "seen_instructor",
                    "updated_tasks", "comment"]
 OUTBOX_COLUMNS = ["as_of", "user_id", "channel", "route", "text"]
@@ -89,75 +93,85 @@ def publish_progress_report(roster: DataFrame, out_dir: str) -> DataFrame:
     """Replace the progress report under ``out_dir`` and return it as read back."""
     path = os.path.join(out_dir, "progress_report")
     rows = progress_report_rows(roster).drop("user_id")
-    write_report(rows, path)
-    return read_report(roster.sparkSession, path, PROGRESS_REPORT_SCHEMA)
+    write_report(rows, path, numbered=False)
+    return read_lines(roster.sparkSession, path, PROGRESS_REPORT_SCHEMA)
 
 
 def archive_checklist(checklist: DataFrame, out_dir: str, p: CourseParams) -> DataFrame:
     """Store ``checklist`` under the day before ``as_of``; only that day's partition is replaced."""
-    spark = checklist.sparkSession
     day = archive_day_label(p.as_of)
     path = os.path.join(out_dir, "checklist_archive")
-    rows = checklist.select(*[c for c in ARCHIVE_COLUMNS if c != "archive_day"]).withColumn("archive_day", F.lit(day))
-    write_partition(rows, path, "archive_day")
-    back = spark.read.parquet(path).where(F.col("archive_day") == day)
-    return back.select(F.col("archive_day").cast("string"), *[c for c in ARCHIVE_COLUMNS if c != "archive_day"])
+    rows = checklist.select(*[c for c in ARCHIVE_COLUMNS if c != "archive_day"])
+    return replace_partition(rows, path, "archive_day", day).select(F.lit(day).alias("archive_day"), *rows.columns)
+
+
+def publish_checklist(sheet: DataFrame, out_dir: str, p: CourseParams) -> None:
+    """Replace the stored checklist with ``sheet``, losing nothing that staff have entered.
+
+    A checklist of an earlier day is archived first. One of the same day, from an earlier run,
+    is not: its marks move to the new checklist instead.
+    """
+    spark, day = sheet.sparkSession, p.as_of.isoformat()
+    path = os.path.join(out_dir, "checklist")
+    if _exists(spark, path):
+        stored = materialize(read_report(spark, path, STORED_CHECKLIST_SCHEMA))
+        if stored.where(F.col("as_of") == day).isEmpty():
+            if not stored.isEmpty():
+                archive_checklist(stored, out_dir, p)
+        else:
+            marks = stored.select("user_id", *[F.col(c).alias(f"_{c}") for c in MARKS])
+            joined = sheet.join(marks, "user_id", "left")
+            sheet = joined.select(
+                *[F.coalesce(f"_{c}", c).alias(c) if c in MARKS else F.col(c) for c in sheet.columns]
+            )
+    write_report(sheet.withColumn("as_of", F.lit(day)), path)
 
 
 def write_outbox(messages: DataFrame, out_dir: str, p: CourseParams) -> DataFrame:
     """Write the day's messages to the outbox partition for ``as_of`` and return it as read back."""
-    spark = messages.sparkSession
-    path = os.path.join(out_dir, "outbox")
-    day = p.as_of.isoformat()
-    rows = messages.select("user_id", "room", "channel", "route", "text").withColumn("as_of", F.lit(day))
-    write_partition(rows, path, "as_of")
-    back = spark.read.parquet(path).where(F.col("as_of").cast("string") == day)
-    return back.select(F.col("as_of").cast("date").alias("as_of"), "user_id", "room", "channel", "route", "text")
+    rows = messages.drop("as_of", "greeting_idx")
+    back = replace_partition(rows, os.path.join(out_dir, "outbox"), "as_of", p.as_of.isoformat())
+    return back.select(F.lit(p.as_of).alias("as_of"), *rows.columns)
 
 
 def daily_agenda_run(spark: SparkSession, folder: str, out_dir: str, params: CourseParams | None = None) -> DataFrame:
     """The daily batch: roster, rooms, checklist, progress report, archive and outbox for ``as_of``.
 
-    The previous checklist (if the output folder holds one) is archived under
-    yesterday's date before the new one replaces it. Returns the outbox rows for the
-    day: as_of, user_id, room, route, channel, text.
+    The previous day's checklist (if the output folder holds one) is archived under
+    yesterday's date before the new one replaces it; see ``publish_checklist`` for reruns.
+    Rooms, checklist and messages follow ``params.by``. Returns the outbox rows for the
+    day: as_of, user_id, group_name, project_name, room, route, channel, text.
     """
     p = (params or CourseParams()).validate()
     t = CourseTables(spark, folder)
-    roster = materialize(R.learner_roster(t, p))
+    roster = materialize(M.grouped(R.learner_roster(t, p), p))
     seated = materialize(M.seating(roster, p))
 
-    checklist_path = os.path.join(out_dir, "checklist")
-    if _exists(spark, checklist_path):
-        archive_checklist(materialize(read_report(spark, checklist_path, CHECKLIST_SCHEMA)), out_dir, p)
-    sheet = MS.checklist(seated, roster, M.room_member_order(seated, roster), p)
-    write_report(sheet, checklist_path)
+    publish_checklist(MS.checklist(seated, roster, M.room_member_order(seated, roster), p), out_dir, p)
     publish_progress_report(roster, out_dir)
 
     mates = M.roommates(seated, roster)
     agenda = A.agenda_text(t.calendar_entries, p)
     notice = MS.weekday_notice(M.extra_room(roster, seated, p), p)
     messages = MS.personal_messages(seated, roster, mates, agenda, notice, p)
+    messages = messages.join(roster.select("user_id", "group_name", "project_name"), "user_id")
     outbox = write_outbox(messages, out_dir, p)
-    return outbox.select("as_of", "user_id", "room", "route", "channel", "text")
+    return outbox.select("as_of", "user_id", "group_name", "project_name", "room", "route", "channel", "text")
 
 
 def progress_report_run(spark: SparkSession, folder: str, out_dir: str, params: CourseParams | None = None) -> DataFrame:
     """Build the roster and replace the staff progress report; returns the report as written."""
     p = (params or CourseParams()).validate()
     t = CourseTables(spark, folder)
-    return publish_progress_report(R.learner_roster(t, p), out_dir)
+    return publish_progress_report(materialize(R.learner_roster(t, p)), out_dir)
 
 
 def support_summary_run(spark: SparkSession, folder: str, out_dir: str, params: CourseParams | None = None) -> DataFrame:
     """Summarise support requests per channel for ``as_of`` and replace that day's summary."""
     p = (params or CourseParams()).validate()
     t = CourseTables(spark, folder)
-    day = p.as_of.isoformat()
-    summary = S.support_summary(t.chat_messages, p).withColumn("as_of", F.lit(day))
-    path = os.path.join(out_dir, "support_summary")
-    write_partition(summary, path, "as_of")
-    back = spark.read.parquet(path).where(F.col("as_of").cast("string") == day)
+    summary = S.support_summary(t.chat_messages, p)
+    back = replace_partition(summary, os.path.join(out_dir, "support_summary"), "as_of", p.as_of.isoformat())
     return back.select(
-        F.col("as_of").cast("date").alias("as_of"), "channel", "total", "answered", "waiting", "waiting_names", "summary"
+        F.lit(p.as_of).alias("as_of"), "channel", "total", "answered", "waiting", "waiting_names", "summary"
     )

@@ -15,15 +15,12 @@ from cohortflow.schemas import TABLES
 
 
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read ``{folder}/{name}.{fmt}`` and conform it to the declared schema."""
+    """Read ``{folder}/{name}.{fmt}`` and conform it to the declared schema; a missing column is an error."""
     schema = TABLES[name]
     raw = spark.read.format(fmt).load(f"{folder.rstrip('/')}/{name}.{fmt}")
-    present = set(raw.columns)
-    cols = [
-        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields
-    ]
-    return raw.select(*cols)
+    if missing := [f.name for f in schema.fields if f.name not in raw.columns]:
+        raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 class CourseTables:

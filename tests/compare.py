@@ -4,14 +4,24 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
 from collections import Counter
 from pathlib import Path
 
 import duckdb
+import pytest
 
 from cohortflow.schemas import TABLES
 
 
+def data_root() -> Path:
+    """Folder that holds sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR, no default)."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return Path(root)
+
+
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every course table as a view of the same name."""
     con = duckdb.connect()

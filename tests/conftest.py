@@ -2,22 +2,12 @@
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 import pytest
 
+from compare import data_root
 from cohortflow.session import build_session
 
 
-def data_root() -> Path:
-    """Folder that holds sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR, no default)."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return Path(root)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", 4, app_name="cohortflow-tests")
@@ -32,6 +22,3 @@ def sf_small() -> str:
 @pytest.fixture(scope="session")
 def sf_medium() -> str:
     return str(data_root() / "sf0.01")
-
-
-

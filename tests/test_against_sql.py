@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from inspect import signature
+
 import pytest
 
 from cohortflow import jobs
@@ -33,5 +35,7 @@ def duck(sf_small):
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_sql(spark, sf_small, duck, name, sql):
-    assert_same(getattr(jobs, name)(spark, sf_small), duck, sql)
+def test_job_matches_sql(spark, sf_small, duck, tmp_path, name, sql):
+    job = getattr(jobs, name)
+    outputs = {"out_dir": str(tmp_path)} if "out_dir" in signature(job).parameters else {}
+    assert_same(job(spark, sf_small, **outputs), duck, sql)

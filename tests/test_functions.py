@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cohortflow.config import CourseParams
-from cohortflow.functions.dates import archive_day_label, epoch_to_ntz, parse_calendar_date
+from cohortflow.functions.dates import archive_day_label, epoch_micros, epoch_to_ntz, parse_calendar_date
 from cohortflow.functions.text import capitalize_first, display_name, name_list, requester_name
 from cohortflow.plans.messages import greeting_index
 
@@ -109,3 +109,8 @@ def _phrase(names: list[str]) -> str | None:
 def test_name_list_matches_python(spark, lists):
     df = spark.createDataFrame([(names,) for names in lists], "names array<string>")
     assert [r[0] for r in df.select(name_list("names")).collect()] == [_phrase(n) for n in lists]
+
+
+def test_oversized_epoch_is_null(spark):
+    texts = spark.createDataFrame([("1768262400.000100",), ("9" * 16,), ("no",)], "ts string")
+    assert [r[0] is None for r in texts.select(epoch_micros("ts")).collect()] == [False, True, True]

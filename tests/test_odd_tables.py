@@ -6,8 +6,7 @@ import pytest
 
 from cohortflow import jobs
 from cohortflow.plans import agenda_sql, messages_sql, roster_sql, support_sql
-from compare import assert_same, duck_for
-from conftest import data_root
+from compare import assert_same, data_root, duck_for
 
 ODD_CASES = [
     ("learner_roster", roster_sql.LEARNER_ROSTER_SQL),

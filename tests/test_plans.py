@@ -33,6 +33,13 @@ def test_status_filter_and_pruning_reach_the_scan(spark, sf_small):
     assert account_scans and all("bio" not in line for line in account_scans)
 
 
+def test_roster_reads_the_big_tables_once(spark, sf_small):
+    scans = [line for line in _plan(jobs.learner_roster(spark, sf_small)).splitlines() if "FileScan" in line]
+    count = lambda table: sum(table in line for line in scans)
+    assert count("quiz_attempts") == 1 and count("task_completions") == 1
+    assert count("task_assignments") <= 2  # the join, and the names to rank
+
+
 def test_per_learner_choices_trim_rows_before_the_shuffle(spark, sf_small):
     plan = _plan(jobs.latest_quiz(spark, sf_small))
     assert "WindowGroupLimit" in plan

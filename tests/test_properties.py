@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from cohortflow import jobs
 from cohortflow.config import CourseParams
+from cohortflow.plans.runs import STORED_CHECKLIST_SCHEMA
+from cohortflow.session import materialize
+from cohortflow.sinks.files import read_report, write_report
 
 
 def test_rooms_laws(spark, sf_small):
@@ -38,15 +44,37 @@ def test_roommates_are_symmetric(spark, sf_small):
             assert user in mates[other][1]
 
 
-def test_daily_run_rerun_is_stable(spark, sf_small, tmp_path):
+def test_daily_runs_keep_what_staff_entered(spark, sf_small, tmp_path):
     out = str(tmp_path / "out")
-    p = CourseParams()
-    first = sorted(tuple(r) for r in jobs.daily_agenda_run(spark, sf_small, p, out_dir=out).collect())
-    second = sorted(tuple(r) for r in jobs.daily_agenda_run(spark, sf_small, p, out_dir=out).collect())
-    assert first == second and len(first) == len({r[1] for r in first})
+    monday, tuesday = (CourseParams(as_of=dt.date(2026, 1, d)) for d in (12, 13))
+    jobs.daily_agenda_run(spark, sf_small, monday, out_dir=out)
+    sheet = read_report(spark, f"{out}/checklist", STORED_CHECKLIST_SCHEMA)
+    ticked = materialize(sheet.withColumn("present", F.lit(True)).withColumn("comment", F.lit("on time")))
+    write_report(ticked, f"{out}/checklist")  # staff fill in Monday's checklist
+
+    def outbox():
+        return sorted(tuple(r) for r in jobs.daily_agenda_run(spark, sf_small, tuesday, out_dir=out).collect())
+
+    first = outbox()
+    write_report(
+        materialize(read_report(spark, f"{out}/checklist", STORED_CHECKLIST_SCHEMA).withColumn("comment", F.lit("late"))),
+        f"{out}/checklist",
+    )
+    assert outbox() == first and len(first) == len({r[1] for r in first})
     archived = spark.read.parquet(f"{out}/checklist_archive").collect()
-    assert {r.archive_day for r in archived} == {"12-1-2026"}
-    assert len(archived) == len(first)
+    assert {(r.archive_day, r.present, r.comment) for r in archived} == {("12-1-2026", True, "on time")}
+    assert len(archived) == ticked.count()
+    now = read_report(spark, f"{out}/checklist", STORED_CHECKLIST_SCHEMA).collect()
+    assert {(r.as_of, r.present, r.comment) for r in now} == {("2026-01-13", False, "late")}
+
+
+def test_cohort_run_groups_everything_by_cohort(spark, sf_small, tmp_path):
+    out = str(tmp_path / "out")
+    rows = jobs.cohort_agenda_run(spark, sf_small, out_dir=out).collect()
+    rooms = {r.user_id: (r.group_name, r.room) for r in jobs.rooms_by_cohort(spark, sf_small).collect()}
+    assert {r.user_id: (r.group_name, r.room) for r in rows} == rooms
+    sheet = read_report(spark, f"{out}/checklist", STORED_CHECKLIST_SCHEMA).collect()
+    assert {r.user_id: (r.group_name, r.room) for r in sheet} == rooms
 
 
 def test_rooms_do_not_depend_on_partitioning(spark, sf_small):
