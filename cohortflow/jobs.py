@@ -197,6 +197,11 @@ def progress_report(spark: SparkSession, folder: str, params: CourseParams | Non
     return RUN.progress_report_rows(materialize(R.learner_roster(t, p)))
 
 
+def roster_exclusions(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    return R.roster_exclusions(t, p)
+
+
 # ---------------------------------------------------------------- rooms
 
 
@@ -333,6 +338,11 @@ def delivery_routing(spark: SparkSession, folder: str, params: CourseParams | No
     return MS.delivery_routing(R.learner_roster(t, p), p)
 
 
+def suppressed_routes(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    return MS.suppressed_routes(R.learner_roster(t, p), t.message_suppressions)
+
+
 def greeting_choice(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
     t, p = _setup(spark, folder, params)
     return MS.greeting_choice(R.learner_roster(t, p), p)

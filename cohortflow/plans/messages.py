@@ -18,7 +18,19 @@ from cohortflow.operators.grouping import run_spans
 def delivery_routing(roster: DataFrame, p: CourseParams) -> DataFrame:
     """Route per learner: 'suppressed' if listed, 'send' to a 'U' chat ID, else 'manual'."""
     suppressed = sorted(set(p.suppressed))
-    listed = F.col("slack_id").isin(suppressed) if suppressed else F.lit(False)
+    return _routes(roster, F.col("slack_id").isin(suppressed) if suppressed else F.lit(False))
+
+
+def suppressed_routes(roster: DataFrame, suppressions: DataFrame) -> DataFrame:
+    """``delivery_routing`` with the chat IDs that get no message taken from a table.
+
+    IDs are compared as written, so case and spaces count; nulls in the table match nobody.
+    """
+    listed = suppressions.select("slack_id").distinct().withColumn("_listed", F.lit(True))
+    return _routes(roster.join(listed, "slack_id", "left"), F.coalesce("_listed", F.lit(False)))
+
+
+def _routes(roster: DataFrame, listed: F.Column) -> DataFrame:
     route = (
         F.when(listed, "suppressed")
         .when(F.col("slack_id").startswith("U"), "send")

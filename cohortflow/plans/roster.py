@@ -324,6 +324,35 @@ def fold_groups(roster: DataFrame, members: DataFrame, p: CourseParams, project:
     return joined.withColumn("group_name", folded).drop("_source_n")
 
 
+def roster_exclusions(t: CourseTables, p: CourseParams) -> DataFrame:
+    """Everyone with an account or enrolment who is not in the roster, and the first reason why.
+
+    The reasons are the roster's own tests, in its order; each looks only at the enrolment rows
+    that passed the earlier ones.
+    """
+    enrolled = F.coalesce(F.col("status") == "enrolled", F.lit(False))
+    started = enrolled & F.coalesce(F.col("start_date_iso") < midnight(p.as_of), F.lit(False))
+    enrolments = t.enrolments.groupBy("user_id").agg(
+        F.max(enrolled).alias("_enrolled"),
+        F.max(enrolled & F.col("start_date_iso").isNotNull()).alias("_dated"),
+        F.max(started).alias("_started"),
+        F.max(started & ~F.col("start_date").eqNullSafe("None")).alias("_named"),
+    )
+    accounts = t.learner_accounts.select("user_id", "email", "last_name", F.lit(True).alias("_account"))
+    active = active_projects(t).select("user_id", F.lit(True).alias("_active")).distinct()
+    people = accounts.join(enrolments, "user_id", "full").join(active, "user_id", "left")
+    reason = (
+        F.when(F.col("_account").isNull(), "no account")
+        .when(F.col("_enrolled").isNull(), "no enrolment")
+        .when(~F.col("_enrolled"), "not enrolled")
+        .when(~F.col("_dated"), "no start date")
+        .when(~F.col("_started"), "not started")
+        .when(~F.col("_named") | F.col("last_name").eqNullSafe("Student"), "placeholder")
+        .when(F.col("_active").isNull(), "no active project")
+    )
+    return people.select("user_id", "email", reason.alias("reason")).where("reason is not null")
+
+
 ROSTER_COLUMNS = [
     "user_id", "first_name", "last_name", "preferred_name", "email", "slack_id", "start_date", "start_date_iso",
     "project_name", "project_idx", "milestone", "task", "milestone_idx", "task_idx", "lesson", "lesson_idx",

@@ -221,3 +221,27 @@ ROOM_MIX_SQL = _with(
     FROM seated s JOIN roster r ON r.user_id = s.user_id GROUP BY room"""
 )
 PROGRESS_REPORT_RUN_SQL = "SELECT row_no, first_name, last_name, project, milestone, task FROM (" + PROGRESS_REPORT_SQL + ")"
+
+SUPPRESSED_ROUTES_SQL = _with(
+    """SELECT user_id, slack_id, route, CASE WHEN route = 'send' THEN slack_id END AS channel FROM (
+        SELECT user_id, slack_id, CASE
+            WHEN slack_id IN (SELECT slack_id FROM message_suppressions WHERE slack_id IS NOT NULL) THEN 'suppressed'
+            WHEN slack_id LIKE 'U%' THEN 'send' ELSE 'manual' END AS route
+        FROM roster)"""
+)
+
+ROSTER_EXCLUSIONS_SQL = _with(
+    """SELECT p.user_id, a.email, CASE
+        WHEN a.user_id IS NULL THEN 'no account'
+        WHEN NOT EXISTS (SELECT 1 FROM enrolments e WHERE e.user_id = p.user_id) THEN 'no enrolment'
+        WHEN NOT EXISTS (SELECT 1 FROM enrolments e WHERE e.user_id = p.user_id AND status = 'enrolled') THEN 'not enrolled'
+        WHEN NOT EXISTS (SELECT 1 FROM enrolments e WHERE e.user_id = p.user_id AND status = 'enrolled'
+            AND start_date_iso IS NOT NULL) THEN 'no start date'
+        WHEN NOT EXISTS (SELECT 1 FROM enrolments e WHERE e.user_id = p.user_id AND status = 'enrolled'
+            AND start_date_iso < TIMESTAMP '2026-01-13') THEN 'not started'
+        WHEN NOT EXISTS (SELECT 1 FROM placeholder x WHERE x.user_id = p.user_id) THEN 'placeholder'
+        ELSE 'no active project' END AS reason
+    FROM (SELECT user_id FROM learner_accounts UNION SELECT user_id FROM enrolments) p
+    LEFT JOIN learner_accounts a USING (user_id)
+    WHERE p.user_id NOT IN (SELECT user_id FROM roster)"""
+)

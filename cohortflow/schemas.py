@@ -55,6 +55,8 @@ CALENDAR_ENTRIES = _schema(
     ("description", S), ("difficulty", S), ("project", S),
 )
 
+MESSAGE_SUPPRESSIONS = _schema(("entry_id", L), ("slack_id", S), ("note", S))
+
 TABLES: dict[str, StructType] = {
     "learner_accounts": LEARNER_ACCOUNTS,
     "enrolments": ENROLMENTS,
@@ -68,4 +70,5 @@ TABLES: dict[str, StructType] = {
     "course_tasks": COURSE_TASKS,
     "course_lessons": COURSE_LESSONS,
     "calendar_entries": CALENDAR_ENTRIES,
+    "message_suppressions": MESSAGE_SUPPRESSIONS,
 }

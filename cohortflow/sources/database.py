@@ -21,8 +21,13 @@ from cohortflow.sources.tables import CourseTables
 
 POLICIES = ("database", "snapshot", "fallback")
 
-# Java exception classes that mean the source itself failed (unreachable, refused, missing driver).
-SOURCE_ERRORS = ("java.sql.SQLException", "java.io.IOException", "java.net.ConnectException")
+# Java exception classes, besides SQL errors, that mean that the database could not be reached.
+SOURCE_ERRORS = (
+    "java.io.IOException",
+    "java.net.ConnectException",
+    "java.net.SocketTimeoutException",
+    "java.net.UnknownHostException",
+)
 
 
 @dataclass(frozen=True)
@@ -71,16 +76,26 @@ COMPLETED_TASKS_QUERY = """SELECT a.user_id, a.task_id, a.project_name, a.milest
   FROM task_assignments a JOIN task_completions c ON a.user_id = c.user_id AND a.task_id = c.task_id"""
 
 
+# Kept in the database or as snapshots; chat and suppressions come from elsewhere.
+ROSTER_TABLES = [name for name in TABLES if name not in ("chat_messages", "message_suppressions")]
+
+
 def is_source_error(exc: BaseException) -> bool:
-    """Whether ``exc`` (or a cause in its Java chain) says the source itself failed."""
+    """Whether ``exc`` (or a cause in its Java chain) says that the database can't be reached.
+
+    Of SQL errors only those of class 08, connection exceptions, count: a missing column or a
+    refused permission must not be hidden by old snapshots.
+    """
     java = getattr(exc, "java_exception", None)
     while java is not None:
         name = java.getClass().getName()
-        if any(name == cls or name.endswith(cls.rsplit(".", 1)[-1]) for cls in SOURCE_ERRORS):
+        if name.endswith("SQLException"):
+            if (java.getSQLState() or "").startswith("08"):
+                return True
+        elif name in SOURCE_ERRORS:
             return True
         java = java.getCause()
-    text = str(exc)
-    return any(cls in text for cls in SOURCE_ERRORS) or "No suitable driver" in text
+    return "No suitable driver" in str(exc)
 
 
 def _conform(df: DataFrame, name: str) -> DataFrame:
@@ -90,7 +105,7 @@ def _conform(df: DataFrame, name: str) -> DataFrame:
 
 def tables_from_database(spark: SparkSession, db: Database) -> CourseTables:
     """Course tables read from the database with the declared schemas (eager schema check)."""
-    frames = {name: _conform(read_jdbc_table(spark, db, name), name) for name in TABLES if name != "chat_messages"}
+    frames = {name: _conform(read_jdbc_table(spark, db, name), name) for name in ROSTER_TABLES}
     return CourseTables(spark, None, frames)
 
 
@@ -98,8 +113,7 @@ def tables_from_snapshots(spark: SparkSession, folder: str) -> CourseTables:
     """Course tables read from CSV snapshots ``{folder}/{table}.csv`` with the declared schemas."""
     frames = {
         name: read_csv_snapshot(spark, f"{folder.rstrip('/')}/{name}.csv", TABLES[name])
-        for name in TABLES
-        if name != "chat_messages"
+        for name in ROSTER_TABLES
     }
     return CourseTables(spark, None, frames)
 

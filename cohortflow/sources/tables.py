@@ -55,4 +55,5 @@ class CourseTables:
     course_milestones = cached_property(lambda self: self.table("course_milestones"))
     course_tasks = cached_property(lambda self: self.table("course_tasks"))
     course_lessons = cached_property(lambda self: self.table("course_lessons"))
+    message_suppressions = cached_property(lambda self: self.table("message_suppressions"))
     calendar_entries = cached_property(lambda self: self.table("calendar_entries"))

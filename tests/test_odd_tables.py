@@ -10,6 +10,8 @@ from compare import assert_same, data_root, duck_for
 
 ODD_CASES = [
     ("learner_roster", roster_sql.LEARNER_ROSTER_SQL),
+    ("roster_exclusions", roster_sql.ROSTER_EXCLUSIONS_SQL),
+    ("suppressed_routes", roster_sql.SUPPRESSED_ROUTES_SQL),
     ("latest_quiz", roster_sql.LATEST_QUIZ_SQL),
     ("furthest_task", roster_sql.FURTHEST_TASK_SQL),
     ("dedupe_keep_last", roster_sql.DEDUPE_KEEP_LAST_SQL),
