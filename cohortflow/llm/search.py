@@ -12,8 +12,6 @@ gathered or broadcast, and each cell returns at most k rows for a query.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window

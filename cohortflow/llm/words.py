@@ -16,6 +16,7 @@ import pyarrow as pa
 # Texts handled together; longer single texts are still taken whole.
 SLICE_BYTES = 1 << 21
 
+
 def byte_set(values: bytes | range) -> np.ndarray:
     """For every byte value, whether it is one of ``values``."""
     found = np.zeros(256, bool)
