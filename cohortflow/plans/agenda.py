@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from cohortflow.config import CALENDAR_FEEDS, CourseParams
 from cohortflow.functions.dates import parse_calendar_date
 from cohortflow.functions.text import spark_format
-from cohortflow.sources.tables import CourseTables
 
 EVENT_COLUMNS = ["date", "starts", "ends", "name", "host", "description"]
 
@@ -169,7 +168,3 @@ def instructor_digest(calendar: DataFrame, p: CourseParams) -> DataFrame:
         "n_items",
         F.concat(F.lit(w.instructor_header + "\n"), F.col("text"), F.lit(w.instructor_footer)).alias("text"),
     )
-
-
-def calendar(t: CourseTables) -> DataFrame:
-    return t.calendar_entries

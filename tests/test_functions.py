@@ -7,7 +7,6 @@ import datetime as dt
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from cohortflow.config import CourseParams
 from cohortflow.functions.dates import archive_day_label, epoch_micros, epoch_to_ntz, parse_calendar_date
