@@ -67,7 +67,14 @@ class Wording:
     )
     room_sentence: str = "Tonight you are in breakout room {room}."
     roommates_sentence: str = "You will be working with {names}."
-    agenda_intro: str = "Here is the plan for today:"
+    agenda_intros: tuple[str, ...] = (
+        "Here is the plan for today:",
+        "This is what we are doing today:",
+        "Today's agenda:",
+        "What to expect today:",
+        "Our plan for this evening:",
+        "Take a look at today's schedule:",
+    )
     footer: str = "Have a productive session!"
     office_hours_notice: str = "Reminder: office hours with the instructors run today after the group work."
     coding_room_notice: str = "Today room {room} is open as a coding room for anyone who wants to pair up."
@@ -115,6 +122,6 @@ class CourseParams:
             raise ValueError(f"by must be 'project' or 'cohort', not {self.by!r}")
         if self.group_size < 1:
             raise ValueError("group_size must be positive")
-        if len(self.wording.greetings) < 1:
-            raise ValueError("at least one greeting is needed")
+        if not self.wording.greetings or not self.wording.agenda_intros:
+            raise ValueError("at least one greeting and one agenda intro are needed")
         return self

@@ -6,6 +6,7 @@ All are built from Spark's own functions so they run inside whole-stage codegen.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,6 +57,17 @@ def dashes_if_null(c: str | Column) -> Column:
     return F.coalesce(_col(c).cast("string"), F.lit("---"))
 
 
+def stable_index(key: Column, count: int) -> Column:
+    """A number below ``count`` that depends on ``key`` alone: md5's first 8 hex digits, modulo ``count``."""
+    head = F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint")
+    return F.pmod(head, F.lit(count)).cast("bigint")
+
+
+def pick(texts: Sequence[str], index: Column) -> Column:
+    """The text at a zero-based ``index`` of a fixed list."""
+    return F.element_at(F.array(*[F.lit(t) for t in texts]), (index + 1).cast("int"))
+
+
 def spark_format(template: str) -> str:
     """Turn a ``{0} ... {1}`` template into a ``format_string`` pattern with numbered slots."""
     escaped = template.replace("%", "%%")

@@ -17,6 +17,7 @@ from cohortflow.plans import roster as R
 from cohortflow.plans import agenda as A
 from cohortflow.plans import digests as D
 from cohortflow.plans import messages as MS
+from cohortflow.plans import reports as RP
 from cohortflow.plans import rooms as M
 from cohortflow.plans import runs as RUN
 from cohortflow.plans import support as S
@@ -202,6 +203,19 @@ def roster_exclusions(spark: SparkSession, folder: str, params: CourseParams | N
     return R.roster_exclusions(t, p)
 
 
+# ---------------------------------------------------------------- reports on the course
+
+
+def milestone_pace_report(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, _ = _setup(spark, folder, params)
+    return RP.milestone_pace_report(t)
+
+
+def quiz_difficulty_report(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, _ = _setup(spark, folder, params)
+    return RP.quiz_difficulty_report(t)
+
+
 # ---------------------------------------------------------------- rooms
 
 
@@ -320,6 +334,11 @@ def agenda_order(spark: SparkSession, folder: str, params: CourseParams | None =
     return A.agenda_order(A.agenda_items(t.calendar_entries, p)).select("item_pos", "kind", "starts", "ends", "name")
 
 
+def agenda_intro(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    return A.agenda_intro(t.calendar_entries, p)
+
+
 def agenda_text(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
     t, p = _setup(spark, folder, params)
     return A.agenda_text(t.calendar_entries, p)
@@ -362,20 +381,20 @@ def name_list(spark: SparkSession, folder: str, params: CourseParams | None = No
 
 def personal_messages_frame(t: CourseTables, p: CourseParams, roster: DataFrame, seated: DataFrame) -> DataFrame:
     """Messages for a roster and its seating (shared by the daily run)."""
-    mates = M.roommates(seated, roster)
     agenda = A.agenda_text(t.calendar_entries, p)
     notice = MS.weekday_notice(M.extra_room(roster, seated, p), p)
-    return MS.personal_messages(seated, roster, mates, agenda, notice, p)
+    return MS.personal_messages(seated, roster, agenda, notice, p)
 
 
 def personal_messages(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
     t, p = _setup(spark, folder, params)
     roster, seated = rooms_and_roster(t, p)
-    return personal_messages_frame(t, p, roster, seated)
+    messages = personal_messages_frame(t, p, roster, seated)
+    return messages.select("as_of", "user_id", "room", "greeting_idx", "route", "channel", "text")
 
 
 def checklist_frame(p: CourseParams, roster: DataFrame, seated: DataFrame) -> DataFrame:
-    return MS.checklist(seated, roster, M.room_member_order(seated, roster), p)
+    return MS.checklist(M.room_member_order(seated, roster), p)
 
 
 def attendance_checklist(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
@@ -479,3 +498,13 @@ def channel_digest(spark: SparkSession, folder: str, params: CourseParams | None
     """The week's agenda (Monday to Sunday around ``as_of``) for every chat channel."""
     t, p = _setup(spark, folder, params)
     return D.channel_digest(t.chat_messages, t.calendar_entries, p, freq)
+
+
+def learner_group_digest(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    """The digest that the groups themselves get: as for staff, without the members' lessons."""
+    return group_digest(spark, folder, params, staff=False)
+
+
+def daily_channel_digest(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    """The agenda of ``as_of`` alone for every chat channel."""
+    return channel_digest(spark, folder, params, freq="daily")

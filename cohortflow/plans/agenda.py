@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.config import CALENDAR_FEEDS, CourseParams
 from cohortflow.functions.dates import parse_calendar_date
-from cohortflow.functions.text import spark_format
+from cohortflow.functions.text import pick, spark_format, stable_index
 
 EVENT_COLUMNS = ["date", "starts", "ends", "name", "host", "description"]
 
@@ -139,6 +139,18 @@ def agenda_order(items: DataFrame) -> DataFrame:
     return items.withColumn("item_pos", F.row_number().over(w).cast("bigint"))
 
 
+def intro_index(day: str, p: CourseParams) -> F.Column:
+    """Which opening line a day's agenda has; the same on every rerun."""
+    return stable_index(F.date_format(day, "yyyy-MM-dd"), len(p.wording.agenda_intros))
+
+
+def agenda_intro(calendar: DataFrame, p: CourseParams) -> DataFrame:
+    """The opening line of every day that the calendar names, on any of its sheets."""
+    days = calendar.select(parse_calendar_date("date", p.strict_dates).alias("day")).where("day is not null").distinct()
+    chosen = days.withColumn("intro_idx", intro_index("day", p))
+    return chosen.withColumn("intro", pick(p.wording.agenda_intros, F.col("intro_idx")))
+
+
 def agenda_text(calendar: DataFrame, p: CourseParams, days: Sequence[dt.date] | None = None) -> DataFrame:
     """One row per day (default ``as_of``): the ordered agenda lines and the full agenda text."""
     ordered = agenda_order(agenda_items(calendar, p, days))
@@ -153,7 +165,8 @@ def agenda_text(calendar: DataFrame, p: CourseParams, days: Sequence[dt.date] |
         F.size(lines).cast("bigint").alias("n_items"),
         lines.alias("lines"),
         F.concat(
-            F.lit(p.wording.agenda_intro + "\n"),
+            pick(p.wording.agenda_intros, intro_index("as_of", p)),
+            F.lit("\n"),
             F.array_join(F.transform(lines, lambda s: F.concat(s, F.lit("\n"))), ""),
             F.lit("\n"),
         ).alias("text"),

@@ -6,6 +6,25 @@ default wording of ``cohortflow.config.Wording``.
 
 from __future__ import annotations
 
+AGENDA_INTROS = [
+    "Here is the plan for today:",
+    "This is what we are doing today:",
+    "Today's agenda:",
+    "What to expect today:",
+    "Our plan for this evening:",
+    "Take a look at today's schedule:",
+]
+_INTRO_LIST = "[" + ", ".join("'" + s.replace("'", "''") + "'" for s in AGENDA_INTROS) + "]"
+
+
+def intro_index(day: str) -> str:
+    return f"CAST(CAST(('0x' || substr(md5(strftime({day}, '%Y-%m-%d')), 1, 8)) AS UBIGINT) % 6 AS BIGINT)"
+
+
+def intro(day: str) -> str:
+    return f"{_INTRO_LIST}[{intro_index(day)} + 1]"
+
+
 AGENDA_CTES = """
 tagged AS (
   SELECT CASE sheet WHEN 'Demos' THEN 'Demo' WHEN 'Presentations' THEN 'Presentation' ELSE 'Q&A' END AS type,
@@ -59,10 +78,10 @@ agenda AS (
   FROM ordered_items),
 agenda_text AS (
   SELECT as_of, n_items, lines,
-    'Here is the plan for today:' || chr(10) || array_to_string(list_transform(lines, lambda x: x || chr(10)), '')
+    <intro> || chr(10) || array_to_string(list_transform(lines, lambda x: x || chr(10)), '')
       || chr(10) AS text
   FROM agenda)
-"""
+""".replace("<intro>", intro("as_of"))
 
 
 def _with(select: str) -> str:
@@ -83,6 +102,8 @@ EVENTS_ON_DATE_SQL = _with(
 EVENT_DESCRIPTION_SQL = _with("SELECT type, date, starts, ends, name, slots, text FROM texted")
 AGENDA_ITEMS_SQL = _with("SELECT kind, type, starts, ends, name, text FROM items")
 AGENDA_ORDER_SQL = _with("SELECT item_pos, kind, starts, ends, name FROM ordered_items")
+AGENDA_INTRO_SQL = f"""SELECT date AS day, {intro_index("date")} AS intro_idx, {intro("date")} AS intro
+  FROM (SELECT DISTINCT date FROM ({PARSE_DATES_SQL})) WHERE date IS NOT NULL"""
 AGENDA_TEXT_SQL = _with("SELECT * FROM agenda_text")
 INSTRUCTOR_DIGEST_SQL = _with(
     """SELECT as_of, n_items, 'Agenda for the instructors:' || chr(10) || text || 'Thank you for hosting tonight.' AS text

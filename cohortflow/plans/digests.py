@@ -14,16 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.config import CourseParams
-from cohortflow.functions.text import dashes_if_null, display_name
+from cohortflow.functions.text import dashes_if_null, display_name, pick, stable_index
 from cohortflow.plans import agenda as A
 
 
-def _choice(templates: tuple[str, ...], key: F.Column) -> F.Column:
-    """A template picked by the first 8 hex digits of md5(key), modulo the template count."""
-    idx = F.pmod(F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint"), F.lit(len(templates)))
-    return F.element_at(F.array(*[F.lit(t) for t in templates]), (idx + 1).cast("int"))
-
-
 def group_digest(
     seated: DataFrame, roster: DataFrame, calendar: DataFrame, p: CourseParams, staff: bool = False
 ) -> DataFrame:
@@ -54,8 +48,9 @@ def group_digest(
         F.count(F.lit(1)).alias("n_rooms"),
     )
     agenda = A.agenda_text(calendar, p).select("as_of", F.col("text").alias("_agenda"))
+    group_day = F.concat(F.coalesce("group_name", F.lit("")), F.lit("|" + p.as_of.isoformat()))
     greeting = F.replace(
-        _choice(w.group_greetings, F.concat(F.coalesce("group_name", F.lit("")), F.lit("|" + p.as_of.isoformat()))),
+        pick(w.group_greetings, stable_index(group_day, len(w.group_greetings))),
         F.lit("{group}"),
         F.coalesce("group_name", F.lit("---")),
     )

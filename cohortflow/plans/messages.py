@@ -11,14 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.config import CourseParams
-from cohortflow.functions.text import capitalize_first, dashes_if_null, display_name, name_list
+from cohortflow.functions.text import capitalize_first, dashes_if_null, display_name, name_list, pick, stable_index
 from cohortflow.operators.grouping import run_spans
+from cohortflow.plans.rooms import named_members, with_roommates
 
 
 def delivery_routing(roster: DataFrame, p: CourseParams) -> DataFrame:
     """Route per learner: 'suppressed' if listed, 'send' to a 'U' chat ID, else 'manual'."""
-    suppressed = sorted(set(p.suppressed))
-    return _routes(roster, F.col("slack_id").isin(suppressed) if suppressed else F.lit(False))
+    return _routes(roster, _suppressed(p))
+
+
+def _suppressed(p: CourseParams) -> F.Column:
+    return F.col("slack_id").isin(sorted(set(p.suppressed))) if p.suppressed else F.lit(False)
 
 
 def suppressed_routes(roster: DataFrame, suppressions: DataFrame) -> DataFrame:
@@ -31,32 +35,32 @@ def suppressed_routes(roster: DataFrame, suppressions: DataFrame) -> DataFrame:
 
 
 def _routes(roster: DataFrame, listed: F.Column) -> DataFrame:
-    route = (
-        F.when(listed, "suppressed")
-        .when(F.col("slack_id").startswith("U"), "send")
-        .otherwise("manual")
-    )
-    return roster.select("user_id", "slack_id", route.alias("route")).withColumn(
+    return _with_route(roster, listed).select("user_id", "slack_id", "route", "channel")
+
+
+def _with_route(people: DataFrame, listed: F.Column) -> DataFrame:
+    """``people`` with ``route``, and ``channel`` where the message is sent."""
+    route = F.when(listed, "suppressed").when(F.col("slack_id").startswith("U"), "send").otherwise("manual")
+    return people.withColumn("route", route).withColumn(
         "channel", F.when(F.col("route") == "send", F.col("slack_id"))
     )
 
 
 def greeting_index(p: CourseParams) -> F.Column:
-    """First 8 hex digits of md5('{user_id}|{as_of}') as a number, modulo the greeting count."""
+    """Which greeting a learner gets today."""
     key = F.concat(F.col("user_id"), F.lit("|" + p.as_of.isoformat()))
-    head = F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint")
-    return F.pmod(head, F.lit(len(p.wording.greetings))).cast("bigint")
+    return stable_index(key, len(p.wording.greetings))
+
+
+def _greeting(name: str, p: CourseParams) -> F.Column:
+    """The greeting numbered ``greeting_idx``, addressed to the column ``name``."""
+    return F.replace(pick(p.wording.greetings, F.col("greeting_idx")), F.lit("{name}"), F.col(name))
 
 
 def greeting_choice(roster: DataFrame, p: CourseParams) -> DataFrame:
     """The greeting index and the greeting filled with the learner's display name."""
-    templates = F.array(*[F.lit(g) for g in p.wording.greetings])
     chosen = roster.select("user_id", greeting_index(p).alias("greeting_idx"), display_name().alias("_name"))
-    return chosen.select(
-        "user_id",
-        "greeting_idx",
-        F.replace(F.element_at(templates, (F.col("greeting_idx") + 1).cast("int")), F.lit("{name}"), F.col("_name")).alias("greeting"),
-    )
+    return chosen.select("user_id", "greeting_idx", _greeting("_name", p).alias("greeting"))
 
 
 def weekday_notice(extra: DataFrame, p: CourseParams) -> DataFrame:
@@ -86,22 +90,19 @@ def names_text(mates: DataFrame) -> DataFrame:
 
 
 def personal_messages(
-    seated: DataFrame,
-    roster: DataFrame,
-    mates: DataFrame,
-    agenda: DataFrame,
-    notice: DataFrame,
-    p: CourseParams,
+    seated: DataFrame, roster: DataFrame, agenda: DataFrame, notice: DataFrame, p: CourseParams
 ) -> DataFrame:
-    """One message per seated learner: greeting, room, roommates, agenda, notice, footer."""
+    """One message per seated learner: greeting, room, roommates, agenda, notice, footer.
+
+    Also names the learner's group and project. The roster is joined once; everything else about
+    a learner follows from that row and from the others in the room.
+    """
     w = p.wording
-    routes = delivery_routing(roster, p).select("user_id", "route", "channel")
-    greet = greeting_choice(roster, p)
+    people = with_roommates(named_members(seated, roster, ["slack_id", "project_name"]))
     people = (
-        seated.select("user_id", "room")
-        .join(greet, "user_id")
-        .join(routes, "user_id")
-        .join(names_text(mates), "user_id")
+        _with_route(people, _suppressed(p))
+        .withColumn("greeting_idx", greeting_index(p))
+        .withColumn("names_text", name_list("roommate_names"))
         .withColumn("as_of", F.lit(p.as_of))
     )
     day = agenda.select("as_of", F.col("text").alias("_agenda")).join(
@@ -115,29 +116,25 @@ def personal_messages(
     )
     text = F.concat_ws(
         "\n",
-        F.concat_ws(" ", F.col("greeting"), room_sentence, mates_sentence),
+        F.concat_ws(" ", _greeting("display_name", p), room_sentence, mates_sentence),
         F.col("_agenda"),
         F.col("notice"),
         F.lit(w.footer),
     )
     return joined.select(
         F.col("as_of").cast("date"), "user_id", F.col("room").cast("bigint"), "greeting_idx", "route", "channel",
-        text.alias("text"),
+        text.alias("text"), "group_name", "project_name",
     )
 
 
-def checklist(seated: DataFrame, roster: DataFrame, member_order: DataFrame, p: CourseParams) -> DataFrame:
+def checklist(member_order: DataFrame, p: CourseParams) -> DataFrame:
     """The attendance checklist: one row per learner by room, then member order.
 
     ``member_order`` is ``rooms.room_member_order`` over ``rooms.seating``. ``row_no``
     starts at ``first_row``; the three ticks start false and the comment empty.
     """
-    people = member_order.select("user_id", "room", "member_pos", "group_name", "local_room", "group_start").join(
-        roster.select("user_id", "project_name", "lesson", "milestone", "task", "preferred_name", "last_name", "email"),
-        "user_id",
-    )
     before = F.col("group_start") + F.col("local_room") * F.lit(p.group_size)
-    numbered = people.withColumn("row_no", (F.lit(p.first_row) + before + F.col("member_pos") - 1).cast("bigint"))
+    numbered = member_order.withColumn("row_no", (F.lit(p.first_row) + before + F.col("member_pos") - 1).cast("bigint"))
     return numbered.select(
         "row_no",
         "user_id",

@@ -7,6 +7,8 @@ only tables that are ordered as a whole are one row per group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,12 +37,15 @@ def grouped(roster: DataFrame, p: CourseParams) -> DataFrame:
     return with_cohort_group(roster, p) if p.by == "cohort" else roster
 
 
-def chunked(roster: DataFrame, p: CourseParams) -> DataFrame:
-    """Zero-based position in roster order within each group, local room and seat."""
-    cols = roster.select("user_id", "group_name", "project_idx", "milestone_idx", "task_idx", "lesson_idx")
+def chunked(roster: DataFrame, p: CourseParams, keep: Sequence[str] = ()) -> DataFrame:
+    """Zero-based position in roster order within each group, local room and seat.
+
+    The roster's columns in ``keep`` come along, which spares joining them again.
+    """
+    cols = roster.select("user_id", "group_name", "project_idx", "milestone_idx", "task_idx", "lesson_idx", *keep)
     positioned = ordered_position(cols, roster_sort(), by=["group_name"], start=0, size_name="_group_n")
     return chunk_with_tail_merge(positioned, "position", "_group_n", p.group_size).select(
-        "user_id", "group_name", "position", "local_room", "seat"
+        "user_id", "group_name", "position", "local_room", "seat", *keep
     )
 
 
@@ -51,19 +56,20 @@ def room_numbers(chunks: DataFrame, p: CourseParams) -> DataFrame:
     )
 
 
-def seating(roster: DataFrame, p: CourseParams) -> DataFrame:
+def seating(roster: DataFrame, p: CourseParams, keep: Sequence[str] = ()) -> DataFrame:
     """Room and seat per roster learner, with the local room and the learners of earlier groups.
 
     Every room but the last of a group is full, so the learners before a room are
     ``group_start + local_room * group_size``; report rows need no further sort.
     """
-    chunks = chunked(roster, p)
+    chunks = chunked(roster, p, keep)
     per_room = chunks.groupBy("group_name", "local_room").agg(F.count(F.lit(1)).alias("size"))
     groups = group_offsets(per_room, "group_name", p.first_room, nulls_last=True)
     seated = null_safe_join(chunks, F.broadcast(groups), ["group_name"])
     seated = seated.withColumn("room", (F.col("_base") + F.col("local_room")).cast("bigint"))
     return seated.select(
-        "user_id", "group_name", "room", "seat", "position", "local_room", F.col("group_start").cast("bigint")
+        "user_id", "group_name", "room", "seat", "position", "local_room", F.col("group_start").cast("bigint"),
+        *keep,
     )
 
 
@@ -74,11 +80,8 @@ def seat_learners(roster: DataFrame, p: CourseParams) -> DataFrame:
 
 def rooms_by_cohort(roster: DataFrame, p: CourseParams) -> DataFrame:
     """Rooms formed by cohort; a learner without a cohort label joins the last group."""
-    by_cohort = with_cohort_group(roster, p)
-    seated = seat_learners(by_cohort, p)
-    return seated.join(roster.select("user_id", "project_name"), "user_id").select(
-        "user_id", "group_name", "project_name", "room", "seat", "position"
-    )
+    seated = seating(with_cohort_group(roster, p), p, ["project_name"])
+    return seated.select("user_id", "group_name", "project_name", "room", "seat", "position")
 
 
 def extra_room(roster: DataFrame, rooms: DataFrame, p: CourseParams) -> DataFrame:
@@ -128,8 +131,11 @@ def room_mix(seated: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def room_member_order(seated: DataFrame, roster: DataFrame) -> DataFrame:
-    """Member order in each room: mixed rooms by project descending, others by preferred name."""
-    per = seated.join(roster.select("user_id", "project_name", "preferred_name"), "user_id")
+    """Member order in each room: mixed rooms by project descending, others by preferred name.
+
+    Keeps the columns of both tables; the group is that of the seating.
+    """
+    per = seated.join(roster.drop("group_name"), "user_id")
     room_w = Window.partitionBy("room")
     mixed = F.size(F.collect_set("project_name").over(room_w)) > 1
     per = per.withColumn("mixed", mixed)
@@ -141,20 +147,31 @@ def room_member_order(seated: DataFrame, roster: DataFrame) -> DataFrame:
     return per.withColumn("member_pos", F.row_number().over(order).cast("bigint"))
 
 
-def roommates(seated: DataFrame, roster: DataFrame) -> DataFrame:
-    """For each learner, the other members of the room in seat order (ids and names)."""
-    named = seated.select("user_id", "room", "seat").join(
-        roster.select("user_id", display_name().alias("display_name")), "user_id"
+def named_members(seated: DataFrame, roster: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every seated learner with the name to use and the roster's columns in ``keep``."""
+    return seated.select("user_id", "group_name", "room", "seat").join(
+        roster.select("user_id", display_name().alias("display_name"), *keep), "user_id"
     )
+
+
+def with_roommates(people: DataFrame) -> DataFrame:
+    """Add ``roommate_ids`` and ``roommate_names``, the others in the room in seat order."""
     # A room holds at most group_size + group_size // 2 learners, so the window is small.
     in_room = Window.partitionBy("room").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    joined = named.withColumn(
+    joined = people.withColumn(
         "_members", F.array_sort(F.collect_list(F.struct("seat", "user_id", "display_name")).over(in_room))
     )
     others = F.filter("_members", lambda m: m["user_id"] != F.col("user_id"))
-    return joined.select(
-        "user_id",
-        F.col("room").cast("bigint"),
-        F.transform(others, lambda m: m["user_id"]).alias("roommate_ids"),
-        F.transform(others, lambda m: m["display_name"]).alias("roommate_names"),
+    return joined.withColumns(
+        {
+            "roommate_ids": F.transform(others, lambda m: m["user_id"]),
+            "roommate_names": F.transform(others, lambda m: m["display_name"]),
+        }
+    ).drop("_members")
+
+
+def roommates(seated: DataFrame, roster: DataFrame) -> DataFrame:
+    """For each learner, the other members of the room in seat order (ids and names)."""
+    return with_roommates(named_members(seated, roster)).select(
+        "user_id", F.col("room").cast("bigint"), "roommate_ids", "roommate_names"
     )

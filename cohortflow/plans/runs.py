@@ -147,15 +147,12 @@ def daily_agenda_run(spark: SparkSession, folder: str, out_dir: str, params: Cou
     roster = materialize(M.grouped(R.learner_roster(t, p), p))
     seated = materialize(M.seating(roster, p))
 
-    publish_checklist(MS.checklist(seated, roster, M.room_member_order(seated, roster), p), out_dir, p)
+    publish_checklist(MS.checklist(M.room_member_order(seated, roster), p), out_dir, p)
     publish_progress_report(roster, out_dir)
 
-    mates = M.roommates(seated, roster)
     agenda = A.agenda_text(t.calendar_entries, p)
     notice = MS.weekday_notice(M.extra_room(roster, seated, p), p)
-    messages = MS.personal_messages(seated, roster, mates, agenda, notice, p)
-    messages = messages.join(roster.select("user_id", "group_name", "project_name"), "user_id")
-    outbox = write_outbox(messages, out_dir, p)
+    outbox = write_outbox(MS.personal_messages(seated, roster, agenda, notice, p), out_dir, p)
     return outbox.select("as_of", "user_id", "group_name", "project_name", "room", "route", "channel", "text")
 
 

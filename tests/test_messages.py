@@ -34,18 +34,14 @@ def test_weekday_notices(spark):
 
 def test_message_parts_in_order(spark):
     p = CourseParams(as_of=dt.date(2026, 1, 15))
-    seated = spark.createDataFrame([("1", 7), ("2", 7)], "user_id string, room long")
+    seated = spark.createDataFrame([("1", "g", 7, 1), ("2", "g", 7, 2)], "user_id string, group_name string, room long, seat long")
     roster = spark.createDataFrame(
-        [("1", "ann", None, "U1"), ("2", "bo", "Bobby", None)],
-        "user_id string, first_name string, preferred_name string, slack_id string",
-    )
-    mates = spark.createDataFrame(
-        [("1", 7, ["2"], ["Bobby"]), ("2", 7, ["1"], ["Ann"])],
-        "user_id string, room long, roommate_ids array<string>, roommate_names array<string>",
+        [("1", "ann", None, "U1", "x"), ("2", "bo", "Bobby", None, "x")],
+        "user_id string, first_name string, preferred_name string, slack_id string, project_name string",
     )
     agenda = spark.createDataFrame([(p.as_of, "AGENDA\n")], "as_of date, text string")
     notice = MS.weekday_notice(spark.createDataFrame([(2, 1)], "learners long, extra_room long"), p)
-    rows = {r.user_id: r for r in MS.personal_messages(seated, roster, mates, agenda, notice, p).collect()}
+    rows = {r.user_id: r for r in MS.personal_messages(seated, roster, agenda, notice, p).collect()}
     text = rows["1"].text
     order = [text.index(x) for x in ("Ann", "room 7", "Bobby", "AGENDA", "room 1", p.wording.footer)]
     assert order == sorted(order)

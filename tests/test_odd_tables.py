@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cohortflow import jobs
-from cohortflow.plans import agenda_sql, messages_sql, roster_sql, support_sql
+from cohortflow.plans import agenda_sql, messages_sql, reports_sql, roster_sql, support_sql
 from compare import assert_same, data_root, duck_for
 
 ODD_CASES = [
@@ -19,6 +19,9 @@ ODD_CASES = [
     ("rooms_by_cohort", messages_sql.ROOMS_BY_COHORT_SQL),
     ("checklist_spans", messages_sql.CHECKLIST_SPANS_SQL),
     ("personal_messages", messages_sql.PERSONAL_MESSAGES_SQL),
+    ("agenda_intro", agenda_sql.AGENDA_INTRO_SQL),
+    ("milestone_pace_report", reports_sql.MILESTONE_PACE_REPORT_SQL),
+    ("quiz_difficulty_report", reports_sql.QUIZ_DIFFICULTY_REPORT_SQL),
     ("agenda_text", agenda_sql.AGENDA_TEXT_SQL),
     ("support_summary", support_sql.SUPPORT_SUMMARY_SQL),
 ]
