@@ -263,3 +263,13 @@ def test_secrets_are_told_from_numbers(spark, none):
     rows = secrets.scan_secrets(found, secrets.fit_secrets(secrets.rule_labels(found))).collect()
     assert sorted((r.doc_id, r.start, r.is_secret) for r in rows) == [(1, 11, True), (2, 5, False), (2, 28, False)]
     assert secrets.findings(none).count() == 0
+
+
+def test_findings_of_long_texts_keep_their_places(spark):
+    rng = random.Random(6)
+    # Made-up values between words, in a text much longer than a piece.
+    text = "".join(rng.choice(["é ", "word = ", "\n", "/", f"{rng.getrandbits(90):030x}", "a1" * 700]) for _ in range(900))
+    rows = secrets.findings(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    runs = [m for m in re.finditer("[A-Za-z0-9+/_-]+", text) if len(m[0]) >= 16 and re.search("[0-9]", m[0])]
+    expected = [(m.start(), m[0], text[max(0, m.start() - 40) : m.start()], text[m.end() : m.end() + 40]) for m in runs]
+    assert sorted((r.start, r.value, r.before, r.after) for r in rows) == expected
