@@ -16,9 +16,11 @@ import hashlib
 import math
 import random
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -125,20 +127,40 @@ class Lattice:
     offsets: list[int]
 
 
-def lattice(text: str) -> Lattice:
-    """Single tokens as outside, and spans that begin and end in a letter, digit, plus or bracket."""
-    offsets = [m.start() for m in _TOKEN.finditer(text)] + [len(text)]
+def token_offsets(text: str) -> list[int]:
+    """Where each token starts, and the end of the text."""
+    return [m.start() for m in _TOKEN.finditer(text)] + [len(text)]
+
+
+def candidates(text: str, offsets: list[int]) -> Iterator[list[tuple[int, str]]]:
+    """For each token, the spans that end with it: first token and kind.
+
+    The token alone can be outside; others begin and end in a letter, digit, plus or bracket.
+    """
     marked = np.cumsum([0] + [text[a] in "0123456789@" for a in offsets[:-1]]).tolist()
-    ends, named = [[]], [[]]
+    after_letter = after_at = 0
     for end in range(1, len(offsets)):
-        last = text[offsets[end] - 1]
+        first = text[offsets[end - 1]]
+        if first.isalpha():
+            after_letter = end
+        elif first == "@":
+            after_at = end
         spans = [(end - 1, "")]
-        if last.isalnum():
-            for start in range(max(0, end - MAX_TOKENS), end):
+        if text[offsets[end] - 1].isalnum():
+            low = max(0, end - MAX_TOKENS)
+            if after_at <= low:  # only email addresses hold letters
+                low = max(low, after_letter)
+            for start in range(low, end):
                 if marked[end] > marked[start] and (text[offsets[start]].isalnum() or text[offsets[start]] in "+("):
                     spans += [(start, kind) for kind in possible(text[offsets[start] : offsets[end]])]
-        ends.append(spans)
-        named.append([features(kind, text, offsets[start], offsets[end]) for start, kind in spans])
+        yield spans
+
+
+def lattice(text: str) -> Lattice:
+    """Every candidate of a short text with its features."""
+    offsets = token_offsets(text)
+    ends = [[], *candidates(text, offsets)]
+    named = [[features(kind, text, offsets[a], offsets[b]) for a, kind in spans] for b, spans in enumerate(ends)]
     return Lattice(ends, named, offsets)
 
 
@@ -153,29 +175,34 @@ class SpanModel:
 
     weights: dict[str, float] = field(default_factory=dict)
 
-    def scores(self, held: Lattice) -> list[list[float]]:
-        weight = self.weights.get
-        return [[sum(weight(f, 0.0) for f in names) for names in at] for at in held.named]
+    def score(self, names: list[str]) -> float:
+        return sum(self.weights.get(f, 0.0) for f in names)
 
     def spans(self, text: str) -> list[Span]:
-        """The best division of a stretch into spans and words outside them."""
-        held = lattice(text)
+        """The best division of a stretch into spans and words outside them.
+
+        Features are made and dropped token by token, so a very long stretch needs little memory.
+        """
+        offsets = token_offsets(text)
         best, back = [0.0], [(0, "")]
-        for spans, scores in zip(held.ends[1:], self.scores(held)[1:], strict=True):
-            value, start, kind = max((best[start] + s, start, kind) for (start, kind), s in zip(spans, scores, strict=True))
+        for end, spans in enumerate(candidates(text, offsets), 1):
+            value, start, kind = max(
+                (best[start] + self.score(features(kind, text, offsets[start], offsets[end])), start, kind)
+                for start, kind in spans
+            )
             best.append(value)
             back.append((start, kind))
         found, end = [], len(best) - 1
         while end:
             start, kind = back[end]
             if kind:
-                found.append((kind, held.offsets[start], held.offsets[end]))
+                found.append((kind, offsets[start], offsets[end]))
             end = start
         return found[::-1]
 
     def learn(self, held: Lattice, gold: set[Span], rate: float) -> None:
         """One gradient step on the log-likelihood of the ``gold`` spans."""
-        scores, tokens = self.scores(held), len(held.ends) - 1
+        scores, tokens = [[self.score(names) for names in at] for at in held.named], len(held.ends) - 1
         ahead = [0.0]
         for spans, values in zip(held.ends[1:], scores[1:], strict=True):
             ahead.append(_sum_exp([ahead[start] + s for (start, _), s in zip(spans, values, strict=True)]))
@@ -196,11 +223,20 @@ class SpanModel:
 
 def apart(spans: list[Span]) -> list[Span]:
     """Of overlapping spans, the first of the longest."""
-    kept: list[Span] = []
+    kept: list[Span] = []  # in text order
     for span in sorted(spans, key=lambda s: (s[1] - s[2], s[1])):
-        if all(span[2] <= a or span[1] >= b for _, a, b in kept):
-            kept.append(span)
-    return sorted(kept, key=lambda s: s[1])
+        place = bisect_left(kept, span[2], key=lambda s: s[1])
+        if not place or kept[place - 1][2] <= span[1]:
+            kept.insert(place, span)
+    return kept
+
+
+def clear_of(spans: list[Span], taken: list[Span]) -> list[Span]:
+    """Those of ``spans`` that overlap none of ``taken``."""
+    taken = sorted(taken, key=lambda s: s[1])
+    starts, reach = [a for _, a, _ in taken], list(accumulate((b for _, _, b in taken), max))
+    before = [bisect_left(starts, end) for _, _, end in spans]
+    return [s for s, n in zip(spans, before, strict=True) if not n or reach[n - 1] <= s[1]]
 
 
 def _variants(kind: str, text: str) -> list[str]:
@@ -282,7 +318,7 @@ def find_spans(column: pa.Array, model: SpanModel) -> dict[int, tuple[list[Span]
     found: dict[int, tuple[list[Span], list[Span]]] = defaultdict(lambda: ([], []))
     for row, at, text in stretches(column):
         fixed = pattern_spans(text)
-        added = [s for s in model.spans(text) if all(s[2] <= a or s[1] >= b for _, a, b in fixed)]
+        added = clear_of(model.spans(text), fixed)
         for spans, into in zip((fixed, added), found[row], strict=True):
             into += [(kind, at + start, at + end) for kind, start, end in spans]
     return found

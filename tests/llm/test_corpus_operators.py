@@ -255,6 +255,20 @@ def test_personal_data(spark, none):
     assert personal_data.personal_data(none, model).count() == 0
 
 
+def test_overlapping_spans_equal_all_pairs():
+    rng = random.Random(8)
+    apart = lambda a, b: a[2] <= b[1] or a[1] >= b[2]
+    for _ in range(50):
+        spans = [("ip", a, a + rng.randrange(1, 9)) for a in (rng.randrange(60) for _ in range(20))]
+        kept = []
+        for span in sorted(spans, key=lambda s: (s[1] - s[2], s[1])):
+            kept += [span] if all(apart(span, k) for k in kept) else []
+        assert personal_data.apart(spans) == sorted(kept, key=lambda s: s[1])
+        few, others = spans[:4], spans[4:]
+        assert personal_data.clear_of(others, few) == [s for s in others if all(apart(s, f) for f in few)]
+    assert personal_data.clear_of(spans, []) == spans
+
+
 def test_secrets_are_told_from_numbers(spark, none):
     # Made-up credentials.
     lines = {1: 'x token = "9b0b3c6a43eb78aa99cbd7049c572391"', 2: "paid 5927243074273351 twice 5927243074273351", 3: None}
