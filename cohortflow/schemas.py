@@ -57,6 +57,9 @@ CALENDAR_ENTRIES = _schema(
 
 MESSAGE_SUPPRESSIONS = _schema(("entry_id", L), ("slack_id", S), ("note", S))
 
+# Large tables whose only text is a learner's key, so no value of theirs holds a line break.
+ONE_LINE_ROWS = frozenset({"project_enrolments", "task_completions", "quiz_attempts"})
+
 TABLES: dict[str, StructType] = {
     "learner_accounts": LEARNER_ACCOUNTS,
     "enrolments": ENROLMENTS,

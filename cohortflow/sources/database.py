@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.plans import roster as R
-from cohortflow.schemas import TABLES
+from cohortflow.schemas import ONE_LINE_ROWS, TABLES
 from cohortflow.sources.files import read_csv_snapshot
 from cohortflow.sources.tables import CourseTables
 
@@ -112,7 +112,9 @@ def tables_from_database(spark: SparkSession, db: Database) -> CourseTables:
 def tables_from_snapshots(spark: SparkSession, folder: str) -> CourseTables:
     """Course tables read from CSV snapshots ``{folder}/{table}.csv`` with the declared schemas."""
     frames = {
-        name: read_csv_snapshot(spark, f"{folder.rstrip('/')}/{name}.csv", TABLES[name])
+        name: read_csv_snapshot(
+            spark, f"{folder.rstrip('/')}/{name}.csv", TABLES[name], line_breaks=name not in ONE_LINE_ROWS
+        )
         for name in ROSTER_TABLES
     }
     return CourseTables(spark, None, frames)

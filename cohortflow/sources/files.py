@@ -27,17 +27,23 @@ CSV_OPTIONS = {
 
 
 def read_csv_snapshot(
-    spark: SparkSession, path: str, schema: StructType, timestamp_format: str = SNAPSHOT_TIMESTAMP_FORMAT
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    timestamp_format: str = SNAPSHOT_TIMESTAMP_FORMAT,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read a CSV snapshot whose first column is an unnamed row index, and drop that index.
 
     Columns are taken by position from the declared ``schema``; timestamps are parsed
-    with ``timestamp_format`` and empty fields read as null.
+    with ``timestamp_format`` and empty fields read as null. Without ``line_breaks`` in
+    values, many tasks can share one large file.
     """
     full = StructType([StructField(INDEX_COLUMN, LongType(), True), *schema.fields])
     df = (
         spark.read.schema(full)
         .options(**CSV_OPTIONS)
+        .option("multiLine", line_breaks)
         .option("timestampNTZFormat", timestamp_format)
         .option("timestampFormat", timestamp_format)
         .csv(path)
