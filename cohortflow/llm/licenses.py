@@ -1,17 +1,18 @@
 """Licence notices in documents, found by a positional index of rare words.
 
-The licence texts to look for are indexed by word and position. For each document only its rarest
-licence words are looked up (rare in the whole corpus, by inverse document frequency). Each lookup
-says where a licence text would begin if this word were that text's; places on which several
-words agree are compared word by word. A licence is reported if its mandatory phrase stands at
-its place and enough of its other words do.
+A licence is reported if its mandatory phrase stands in the document, and enough of the notice's
+other words around it. So each notice is looked up by the words of its phrase that are rarest in the
+whole corpus, by inverse document frequency. Each says where the notice would begin if this word were
+the notice's; places on which they agree are compared word by word. As all words of the phrase must
+be there, no notice is missed, however many others a document holds.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,8 @@ NOTICES = [
 
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 SEPARATORS = byte_set([c for c in range(128) if not chr(c).isalnum()])
-LOOKED_UP = 8
+# Words of each mandatory phrase that are looked up.
+LOOKED_UP = 2
 MIN_AGREED = 0.7
 
 
@@ -60,41 +62,39 @@ def words_of(text: str) -> Texts:
 
 @dataclass
 class LicenceIndex:
-    """Postings of the notices' words, and every word's weight in the corpus."""
+    """The notices, each with its phrase's rarest words by the ``weights`` of words in the corpus."""
 
     weights: dict[int, float]
 
     def __post_init__(self) -> None:
-        self.notices, self.postings = [], defaultdict(list)
-        for number, (label, phrase, text) in enumerate(NOTICES):
+        self.notices = []
+        for label, phrase, text in NOTICES:
             words, must = words_of(text).word_hashes(), words_of(phrase).word_hashes()
             at = next(i for i in range(len(words)) if np.array_equal(words[i : i + len(must)], must))
-            self.notices.append((label, words, at, at + len(must)))
-            for position, word in enumerate(words.tolist()):
-                self.postings[word].append((number, position))
-        self.words = np.array(sorted(self.postings), np.uint64)
+            first = {word: at + i for i, word in reversed([*enumerate(must.tolist())])}
+            rarest = sorted(first.items(), key=lambda f: (-self.weights.get(f[0], 0.0), f[0]))[:LOOKED_UP]
+            self.notices.append((label, words, at, at + len(must), rarest))
+        self.words = np.array(sorted({word for *_, rarest in self.notices for word, _ in rarest}), np.uint64)
 
     def find(self, words: np.ndarray, places: np.ndarray) -> dict[str, float]:
         """Labels of a document and the share of the notice that stands there.
 
-        ``places`` are the positions of the document's licence words.
+        ``places`` are the positions of the document's words that are in ``self.words``.
         """
-        held = words[places].tolist()
-        rarest = sorted(set(held), key=lambda w: (-self.weights.get(w, 0.0), w))[:LOOKED_UP]
-        begins: Counter = Counter()
-        for word, place in zip(held, places.tolist(), strict=True):
-            if word in rarest:
-                begins.update((number, place - position) for number, position in self.postings[word])
+        held = words[places]
+        where = {word: places[held == word] for word in set(held.tolist())}
         found: dict[str, float] = {}
-        for (number, begin), votes in begins.items():
-            label, notice, must, until = self.notices[number]
-            if votes < 2 or begin + must < 0 or begin + until > len(words):
+        for label, notice, must, until, rarest in self.notices:
+            if not all(word in where for word, _ in rarest):
                 continue
-            low, high = max(0, -begin), min(len(notice), len(words) - begin)
-            same = np.zeros(len(notice), bool)
-            same[low:high] = words[begin + low : begin + high] == notice[low:high]
-            if same[must:until].all() and same.mean() >= MIN_AGREED:
-                found[label] = max(found.get(label, 0.0), float(same.mean()))
+            for begin in reduce(np.intersect1d, [where[word] - position for word, position in rarest]).tolist():
+                if begin + must < 0 or begin + until > len(words):
+                    continue
+                low, high = max(0, -begin), min(len(notice), len(words) - begin)
+                same = np.zeros(len(notice), bool)
+                same[low:high] = words[begin + low : begin + high] == notice[low:high]
+                if same[must:until].all() and same.mean() >= MIN_AGREED:
+                    found[label] = max(found.get(label, 0.0), float(same.mean()))
         return found
 
 
@@ -114,8 +114,8 @@ def phrase_places(texts: Texts, words: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def word_weights(docs: DataFrame) -> dict[int, float]:
-    """Inverse document frequency over all ``docs`` of each word of the notices, by word hash."""
-    known = LicenceIndex({}).words
+    """Inverse document frequency over all ``docs`` of each word of the mandatory phrases, by word hash."""
+    known = np.unique(np.concatenate([words_of(phrase).word_hashes() for _, phrase, _ in NOTICES]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents, total = np.zeros(len(known), np.int64), 0
@@ -130,7 +130,7 @@ def word_weights(docs: DataFrame) -> dict[int, float]:
         words = np.append(known.view(np.int64), 0)
         yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(np.append(documents, total))], ["word", "n"])
 
-    # One row per word of the notices.
+    # One row per word of the phrases.
     counts = docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n")).collect()
     found = {word % (1 << 64): n for word, n in counts}
     total = found.pop(0, 0)

@@ -237,6 +237,16 @@ def test_licence_notices(spark, none):
     assert licenses.scan_licences(none).count() == 0
 
 
+def test_every_notice_of_a_document_is_found(spark):
+    every = " Some code. ".join(text for _, _, text in licenses.NOTICES)
+    mit = next(text for _, phrase, text in licenses.NOTICES if phrase.startswith("permission"))
+    lines = [(1, every), (2, f"{mit}. Licensed under CC BY-NC 4.0"), (3, f"Licensed under the Apache License, Version 2.0. {mit}")]
+    table = spark.createDataFrame([*lines, *((i, "a plain text") for i in range(4, 30))], "doc_id long, text string")
+    got = {r.doc_id: set(r.labels.split(",")) for r in licenses.scan_licences(table).collect()}
+    assert got[1] == {label for label, _, _ in licenses.NOTICES} | {"cc-by", "gpl"}
+    assert got[2] == {"mit", "cc-by", "cc-by-nc-4.0"} and got[3] == {"mit", "apache-2.0"}
+
+
 def test_personal_data(spark, none):
     # Made-up addresses and numbers.
     text = "É ann.lee@mail.example.com, 192.0.2.17 999.1.1.1 4111 1111 1111 1111\t+1 (555) 010-0199 198.51.100.4 (555) 010-0123."
