@@ -2,9 +2,11 @@
 
 Fixed rules first reject documents that are too short or repeat themselves. The others become
 vectors of transformed statistics. For each language and source, the minimum-covariance-determinant
-estimate finds the centre and spread of the half or more of the documents that lie closest
-together, so that junk can't pull the estimate towards itself; documents too far from the centre
-in Mahalanobis distance are rejected.
+estimate finds the centre and spread of the half of the documents that lie closest together, so
+that junk can't pull the estimate towards itself; documents too far from the centre in Mahalanobis
+distance are rejected. Documents with equal statistics, as copies have, count once in the estimate,
+so that a text copied often enough to fill most of a group doesn't become its standard. Groups with
+too few documents for an estimate of their own are measured with that of their whole language.
 
 The estimate is found by repeating one step over all documents: measure distances with the last
 estimate, keep the closest share, and estimate again from these. Each step is one aggregation by
@@ -25,20 +27,25 @@ from cohortflow.session import materialize, ship_package
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
 GROUP = ["lang", "source"]
+# A pool is such a group, or all documents of a language (``whole``, with a null source).
+POOL = [*GROUP, "whole"]
 
 # Spread that every statistic is granted at least, on its transformed scale: short texts vary
 # that much, and a statistic that is zero in all clean texts must not reject a single mark.
 SPREAD = {"word_length": 0.06, "symbols": 0.04, "capitals": 0.04, "marks": 0.05, "repeated": 0.15}
 NAMES = list(SPREAD)
 SIZE = len(NAMES)
+ESTIMATE = ["centre", "inverse"]
 PAIRS = [(i, j) for i in range(SIZE) for j in range(i, SIZE)]
 
-CLOSEST = 0.75
-# The covariance of the closest 75 % of normal vectors of five statistics, times this, is that of all.
-CONSISTENCY = 1.41
+CLOSEST = 0.5
+# The covariance of the closest half of normal vectors of five statistics, times this, is that of all.
+CONSISTENCY = 1.91
+# Different documents that a language and source needs for an estimate of its own.
+MIN_GROUP = 50
 # 99.99 % of normal vectors of five statistics have a smaller squared distance.
 MAX_DISTANCE = 25.74
-STEPS = 4
+STEPS = 6
 
 
 def _statistics() -> dict[str, Column]:
@@ -62,33 +69,44 @@ def _distance() -> Column:
 
 
 def closest_estimate(classes: pd.DataFrame) -> pd.DataFrame:
-    """Centre and inverse covariance of a group's closest documents, from sums by distance class."""
+    """Centre and inverse covariance of a pool's closest documents, from sums by distance class."""
     classes = classes.sort_values("class")
     before = classes["n"].cumsum() - classes["n"]
-    total = classes[before < CLOSEST * classes["n"].sum()].drop(columns=[*GROUP, "class"]).sum()
+    total = classes[before < CLOSEST * classes["n"].sum()].drop(columns=[*POOL, "class"]).sum()
     centre = np.array([total[n] for n in NAMES]) / total["n"]
     covariance = np.zeros((SIZE, SIZE))
     for i, j in PAIRS:
         covariance[i, j] = covariance[j, i] = total[f"p{i}{j}"] / total["n"] - centre[i] * centre[j]
     inverse = np.linalg.inv(CONSISTENCY * covariance + np.diag(np.square(list(SPREAD.values()))))
-    keys = {k: [classes[k].iloc[0]] for k in GROUP}
+    keys = {k: [classes[k].iloc[0]] for k in POOL}
     return pd.DataFrame(keys | {"centre": [centre.tolist()], "inverse": [[float(inverse[p]) for p in PAIRS]]})
 
 
+def pools(vectors: DataFrame) -> DataFrame:
+    """The different vectors of each language, and of each language and source that has enough of them."""
+    own = materialize(vectors.select(*GROUP, *NAMES).distinct())
+    large = own.groupBy(*GROUP).count().where(F.col("count") >= MIN_GROUP).drop("count")
+    # At most one row per language and source.
+    grouped = null_safe_join(own, broadcast_if_small(large), GROUP).withColumn("whole", F.lit(False))
+    languages = own.withColumn("source", F.lit(None).cast("string")).distinct().withColumn("whole", F.lit(True))
+    return materialize(grouped.unionByName(languages))
+
+
 def estimates(vectors: DataFrame, steps: int = STEPS) -> DataFrame:
-    """``centre`` and ``inverse`` for each language and source of ``vectors``."""
+    """``centre`` and ``inverse`` for each pool of ``vectors``."""
     medians = F.array(*[F.percentile_approx(n, 0.5) for n in NAMES]).alias("centre")
     start = [1 / SPREAD[NAMES[i]] ** 2 if i == j else 0.0 for i, j in PAIRS]
-    found = vectors.groupBy(*GROUP).agg(medians).withColumn("inverse", F.array(*map(F.lit, start)))
+    found = vectors.groupBy(*POOL).agg(medians).withColumn("inverse", F.array(*map(F.lit, start)))
     sums = [F.sum(n).alias(n) for n in NAMES]
     sums += [F.sum(F.col(NAMES[i]) * F.col(NAMES[j])).alias(f"p{i}{j}") for i, j in PAIRS]
     for _ in range(steps):
-        # One row per language and source.
-        measured = null_safe_join(vectors, broadcast_if_small(found), GROUP)
+        # One row per pool.
+        measured = null_safe_join(vectors, broadcast_if_small(found), POOL)
         by_class = F.floor(8 * F.log2(_distance() + F.lit(1e-3))).alias("class")
-        classes = measured.groupBy(*GROUP, by_class).agg(F.count(F.lit(1)).alias("n"), *sums)
-        found = classes.groupBy(*GROUP).applyInPandas(
-            closest_estimate, "lang string, source string, centre array<double>, inverse array<double>"
+        classes = measured.groupBy(*POOL, by_class).agg(F.count(F.lit(1)).alias("n"), *sums)
+        found = classes.groupBy(*POOL).applyInPandas(
+            closest_estimate,
+            "lang string, source string, whole boolean, centre array<double>, inverse array<double>",
         )
     return found
 
@@ -100,18 +118,22 @@ def quality_rules(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFr
     document fails the fixed rules with fewer than 50 words, so a null or empty text does, or
     if over half its words lie in three-word windows that it repeats. Only documents that pass
     are estimated and measured; the others have no distance. A null language or source is a
-    group of its own, and repeated rows count as often as they occur.
+    group of its own. Repeated rows are judged alike and come back as often as they occur. A
+    language with few documents in all is measured by these few, which rarely rejects any.
     """
     ship_package(docs.sparkSession)
     source = docs.select(F.col("doc_id").cast("bigint"), *[F.col(c).cast("string") for c in (*GROUP, "text")])
     known = source.mapInArrow(counted, f"doc_id bigint, lang string, source string, {COUNT_SCHEMA}")
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     known = materialize(known.withColumn("base_failed", failed).withColumns(_statistics()))
-    found = broadcast_if_small(estimates(known.where("not base_failed")))
-    same = [known[c].eqNullSafe(found[c]) for c in GROUP]
-    measured = known.join(found, same, "left").drop(*[found[c] for c in GROUP])
+    found = materialize(estimates(pools(known.where("not base_failed"))))
+    own = broadcast_if_small(found.where("not whole").select(*[F.col(c).alias(f"_{c}") for c in GROUP], *ESTIMATE))
+    language = found.where("whole").select(F.col("lang").alias("_of"), *[F.col(c).alias(f"_{c}") for c in ESTIMATE])
+    measured = known.join(own, [known[c].eqNullSafe(own[f"_{c}"]) for c in GROUP], "left")
+    language = broadcast_if_small(language)
+    measured = measured.join(language, measured["lang"].eqNullSafe(language["_of"]), "left")
+    measured = measured.withColumns({c: F.coalesce(c, f"_{c}") for c in ESTIMATE})
     distance = F.when(~F.col("base_failed"), _distance())
     kept = ~F.col("base_failed") & (F.col("distance") <= max_distance)
-    return measured.withColumn("distance", distance).withColumn("kept", F.coalesce(kept, F.lit(False))).drop(
-        "centre", "inverse", *NAMES
-    )
+    judged = measured.withColumn("distance", distance).withColumn("kept", F.coalesce(kept, F.lit(False)))
+    return judged.drop(*ESTIMATE, *NAMES, *[f"_{c}" for c in (*GROUP, *ESTIMATE)], "_of")

@@ -222,6 +222,20 @@ def test_outliers_go_and_clean_texts_stay(spark, none):
     assert quality_rules(none).count() == 0
 
 
+def test_junk_does_not_hide_in_large_shares_or_small_groups(spark):
+    rng = random.Random(9)
+    page = lambda: prose(rng, rng.randrange(100, 200))
+    spoilt = lambda: page().replace(" ", "&&& ")  # made-up junk
+    copied, liked = spoilt(), page()
+    clean = [(i, page(), "en", "abc"[i % 3]) for i in range(240)] + [(i, liked, "en", "d") for i in range(240, 400)]
+    clean += [(400 + i, page(), "en", "d") for i in range(60)] + [(470, page(), "en", "tiny")]
+    junk = [(500 + i, copied, "en", "a") for i in range(150)] + [(700 + i, spoilt(), "en", "b") for i in range(50)]
+    junk += [(800, spoilt(), "en", "small"), (801, spoilt(), "en", "tiny")]
+    table = spark.createDataFrame(clean + junk, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in quality_rules(table).collect() if r.kept}
+    assert kept == {i for i, *_ in clean}
+
+
 def test_licence_notices(spark, none):
     lines = {
         1: "Code. Licensed under the Apache License, Version 2.0!", 2: "mit der License", 3: None, 4: "(CC BY-NC 4.0) cc by",
