@@ -71,6 +71,7 @@ def mix_sources(
     budget: float = 1.5,
     max_repeats: float = 2.0,
     seed: int = 42,
+    key: str | None = None,
 ) -> DataFrame:
     """How often the mix takes each document: ``doc_id, size, source_size, target, copies, taken``.
 
@@ -80,12 +81,15 @@ def mix_sources(
     source of their own, documents without words count as size 0 and are sampled like any
     other, repeated rows are rows of their own, and an empty table gives an empty result. The
     same input and ``seed`` give the same mix, however the rows are partitioned.
+
+    ``key`` names a stored column that is unique, for tables in which ``doc_id`` is not. It is
+    returned too, so that ``take_copies`` can tell the rows apart.
     """
     # Stored, because sampling the range boundaries would otherwise count all words twice.
-    sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    ranked = ordered_position(
-        sized, [F.col("size").asc(), F.col("doc_id").asc_nulls_last()], by=["source"], name="_rank", start=0
-    )
+    own = [F.xxhash64("text").alias("_text"), F.col(key)] if key else []
+    sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *own))
+    order = [F.col("size").asc(), F.col("doc_id").asc_nulls_last(), *([F.col("_text"), F.col(key)] if key else [])]
+    ranked = ordered_position(sized, order, by=["source"], name="_rank", start=0)
     per_source = ranked.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(per_source, weights, budget, max_repeats)
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
@@ -98,17 +102,19 @@ def mix_sources(
         F.col("_offset") + F.col("_rank") * F.col("_share")
     )
     return joined.withColumn("copies", crossed.cast("bigint")).select(
-        "doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")
+        *["doc_id", "source", "size", "source_size", "target", "copies"],
+        (F.col("size") * F.col("copies")).alias("taken"),
+        *([key] if key else []),
     )
 
 
-def take_copies(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+def take_copies(docs: DataFrame, mixed: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents of the mix, each as many times as ``mixed`` takes it; columns as in ``docs``.
 
-    ``mixed`` comes from ``mix_sources(docs)``; ``doc_id`` must be unique there. Copies keep
-    their ``doc_id``. A null ``doc_id`` matches the row with a null ``doc_id``.
+    ``mixed`` comes from ``mix_sources(docs)``, with the same ``key`` if one is given; ``key``
+    must be unique there. Copies keep their ``doc_id``. A null key matches the row with a null key.
     """
-    copies = mixed.where(F.col("copies") > 0).select(F.col("doc_id").alias("_mix_id"), F.col("copies").alias("_copies"))
-    joined = docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_mix_id")), "inner")
+    copies = mixed.where(F.col("copies") > 0).select(F.col(key).alias("_mix_id"), F.col("copies").alias("_copies"))
+    joined = docs.join(copies, docs[key].eqNullSafe(F.col("_mix_id")), "inner")
     repeated = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
     return repeated.select(*[docs[c] for c in docs.columns])

@@ -18,7 +18,16 @@ from cohortflow.llm.packing import pack_documents
 from cohortflow.llm.personal_data import fit_spans, redact
 from cohortflow.llm.queries import quality_model, tokenizer_file
 from cohortflow.llm.simhash import near_duplicates
-from cohortflow.session import scratch_dir
+from cohortflow.session import materialize, scratch_dir
+
+
+# Tells rows apart whose ids are missing or equal.
+KEY = "_row"
+
+
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``KEY``, stored, because it would change if it were made again."""
+    return materialize(docs.withColumn(KEY, F.monotonically_increasing_id()))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,10 +38,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near copies.
 
-    Documents without an id can't be told apart and stay.
+    Exactly one row of a group stays, also where ids are missing or occur more than once.
     """
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = with_key(docs)
+    found = near_duplicates(rows.select(F.col(KEY).alias("doc_id"), "text")).withColumnRenamed("doc_id", KEY)
+    named = found.join(rows.select(KEY, "doc_id"), KEY)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", KEY))[KEY]
+    return rows.join(named.groupBy("component_id").agg(first.alias(KEY)), KEY, "left_semi").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +57,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    return take_copies(docs, mix_sources(docs))
+    rows = with_key(docs)
+    return take_copies(rows, mix_sources(rows, key=KEY), key=KEY).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cohortflow.llm import licenses, packing, personal_data, search, secrets, simhash, substrings
 from cohortflow.llm.classifier import fit_quality, score_quality
 from cohortflow.llm.mixing import mix_sources, take_copies
@@ -195,6 +196,20 @@ def test_mix_reaches_its_targets(docs, none, texts):
     assert mix_sources(none).count() == 0
 
 
+def test_stages_tell_rows_apart_without_unique_ids(spark):
+    rng = random.Random(3)
+    copied, other = prose(rng, 80), prose(rng, 80)
+    rows = [(1, copied), (1, copied), (2, copied), (None, copied), (None, other), (None, other)]
+    rows += [(7, prose(rng, 80)) for _ in range(20)] + [(None, prose(rng, 80)) for _ in range(20)]
+    table = spark.createDataFrame([(*r, "a") for r in rows], "doc_id long, text string, source string").repartition(3)
+    left = corpus_pipeline.one_of_each(spark, table, "").collect()
+    assert Counter(r.text for r in left) == Counter({text for _, text in rows})
+    assert [r.doc_id for r in left if r.text == copied] == [1]
+    mixed = [r.text for r in corpus_pipeline.mixed(spark, table, "").collect()]
+    held, taken = Counter(text for _, text in rows), Counter(mixed)
+    assert abs(len(mixed) - 1.5 * len(rows)) <= 1 and all(taken[text] <= 2 * n for text, n in held.items())
+
+
 def test_classifier_on_labels_held_out(spark, none):
     rng = random.Random(1)
     rows = []
