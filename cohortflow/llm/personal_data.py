@@ -231,6 +231,21 @@ def apart(spans: list[Span]) -> list[Span]:
     return kept
 
 
+def merged(spans: list[Span]) -> list[Span]:
+    """Overlapping spans joined into one, of the kind of the longest; in text order."""
+    joined: list[Span] = []
+    longest = 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if joined and start < joined[-1][2]:
+            known, first, last = joined[-1]
+            joined[-1] = (kind if end - start > longest else known, first, max(last, end))
+            longest = max(longest, end - start)
+        else:
+            joined.append((kind, start, end))
+            longest = end - start
+    return joined
+
+
 def clear_of(spans: list[Span], taken: list[Span]) -> list[Span]:
     """Those of ``spans`` that overlap none of ``taken``."""
     taken = sorted(taken, key=lambda s: s[1])
@@ -313,12 +328,17 @@ def fit_spans(docs: DataFrame, sample: int = SAMPLE) -> SpanModel:
     return train([row.stretch for row in chosen.collect()])
 
 
-def find_spans(column: pa.Array, model: SpanModel) -> dict[int, tuple[list[Span], list[Span]]]:
-    """By row, the fixed patterns' spans, and what the model adds beside them."""
+def find_spans(
+    column: pa.Array, model: SpanModel, overlapping: bool = False
+) -> dict[int, tuple[list[Span], list[Span]]]:
+    """By row, the fixed patterns' spans, and what the model adds beside them.
+
+    With ``overlapping``, the model's spans that overlap the patterns' are among these too.
+    """
     found: dict[int, tuple[list[Span], list[Span]]] = defaultdict(lambda: ([], []))
     for row, at, text in stretches(column):
         fixed = pattern_spans(text)
-        added = clear_of(model.spans(text), fixed)
+        added = model.spans(text) if overlapping else clear_of(model.spans(text), fixed)
         for spans, into in zip((fixed, added), found[row], strict=True):
             into += [(kind, at + start, at + end) for kind, start, end in spans]
     return found
@@ -358,16 +378,19 @@ def personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
 
 def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
-    """``docs`` with every span in ``text`` replaced by its kind, as in ``<email>``; null texts stay null."""
+    """``docs`` with every span in ``text`` replaced by its kind, as in ``<email>``; null texts stay null.
+
+    Spans that overlap are replaced together, so that no part of any stays readable.
+    """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["text"].to_pylist()
-            for row, (fixed, added) in find_spans(batch["text"], shared.value).items():
+            for row, (fixed, added) in find_spans(batch["text"], shared.value, overlapping=True).items():
                 text, parts, at = texts[row], [], 0
-                for kind, start, end in apart(fixed + added):
+                for kind, start, end in merged(fixed + added):
                     parts += [text[at:start], f"<{kind}>"]
                     at = end
                 texts[row] = "".join([*parts, text[at:]])

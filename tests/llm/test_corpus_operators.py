@@ -294,6 +294,17 @@ def test_personal_data(spark, none):
     assert personal_data.personal_data(none, model).count() == 0
 
 
+def test_no_part_of_overlapping_spans_stays(spark):
+    # Made-up addresses and numbers that run into each other.
+    lines = ["call +1 555 010 0199 4711john.longer@mail.example.com now", "from 192.0.2.4 111 1111 1111 1111 paid"]
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    # The fixed patterns alone, without what a model would add.
+    clean = {r.doc_id: r.text for r in personal_data.redact(table, personal_data.SpanModel()).collect()}
+    assert clean == {0: "call <email> now", 1: "from <card> paid"}
+    spans = [("ip", 0, 5), ("card", 3, 12), ("phone", 12, 14), ("email", 20, 22)]
+    assert personal_data.merged(spans[::-1]) == [("card", 0, 12), ("phone", 12, 14), ("email", 20, 22)]
+
+
 def test_overlapping_spans_equal_all_pairs():
     rng = random.Random(8)
     apart = lambda a, b: a[2] <= b[1] or a[1] >= b[2]
