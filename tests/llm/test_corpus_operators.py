@@ -329,6 +329,18 @@ def test_secrets_are_told_from_numbers(spark, none):
     assert secrets.findings(none).count() == 0
 
 
+def test_short_and_marked_secrets_are_found(spark):
+    # Made-up credentials.
+    lines = ['é password = "p4$s.W0rd!" ok', "pwd=gR8!kz.Q", 'passphrase: "purple otter sings loudly"', 'password = read("db_pass")']
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = secrets.findings(table)
+    rows = secrets.scan_secrets(found, secrets.fit_secrets(secrets.rule_labels(found))).collect()
+    assert all(lines[r.doc_id][r.start :].startswith(r.value) for r in rows)
+    assert {(r.value, r.is_secret) for r in rows} == {
+        ("p4$s.W0rd!", True), ("gR8!kz.Q", True), ("purple otter sings loudly", True), ('read("db_pass")', False),
+    }
+
+
 def test_findings_of_long_texts_keep_their_places(spark):
     rng = random.Random(6)
     # Made-up values between words, in a text much longer than a piece.
