@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.llm.classifier import QualityModel, fit_quality, score_quality
+from cohortflow.llm.exact_copies import exact_copies, one_spaced
+from cohortflow.llm.filter_audit import audit_filters
 from cohortflow.llm.licenses import scan_licences
 from cohortflow.llm.mixing import mix_sources
 from cohortflow.llm.packing import pack_documents
@@ -17,6 +20,7 @@ from cohortflow.llm.search import floored, nearest
 from cohortflow.llm.secrets import findings, fit_secrets, rule_labels, scan_secrets
 from cohortflow.llm.simhash import near_duplicates
 from cohortflow.llm.substrings import remove_repeats
+from cohortflow.llm.vector_codes import encode_vectors, fit_codebooks, with_label_errors
 from cohortflow.session import materialize
 
 TOKENIZER_NAME = "word_bpe_49k.json"
@@ -100,3 +104,25 @@ def document_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and notices of every document."""
     return scan_licences(table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in each order of the filters."""
+    return audit_filters(spark, f"{folder.rstrip('/')}/documents.parquet", table(spark, folder, "labels"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A 16-byte code of every vector, its error, and a digest of the codebooks."""
+    vectors = table(spark, folder, "embeddings")
+    codebooks = fit_codebooks(vectors)
+    coded = with_label_errors(encode_vectors(vectors, codebooks, keep=["label"]))
+    code = F.concat_ws("", F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")))
+    digest = sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    return coded.select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are copies but for white space, and which of each group stays."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    named = docs.withColumn("text_sha256", F.sha2(one_spaced("text").cast("binary"), 256))
+    return exact_copies(named, keep=["text_sha256"])
