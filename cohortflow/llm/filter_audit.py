@@ -125,10 +125,14 @@ def _settled(frames: Iterator[pd.DataFrame], state: GroupState, copy: int) -> pd
     return pd.DataFrame(found, columns=["part", "cell", "change"])
 
 
-def _total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of all files under ``path``."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
+def _stream(spark: SparkSession, path: str, batches: int) -> DataFrame:
+    """The Parquet file or folder ``path`` as a stream of about ``batches`` micro-batches."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    share = max(1, -(-files.getContentSummary(place).getLength() // batches))
+    # Streams take folders and patterns, so a single file is named by a pattern that only it matches.
+    source = f"{path[:-1]}[{path[-1]}]" if files.getFileStatus(place).isFile() else path
+    return spark.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", share).parquet(source)
 
 
 def failure_counts(
@@ -154,9 +158,7 @@ def failure_counts(
         F.max(F.coalesce(F.col("quality") == 1, F.lit(False))).alias("good"),
         F.max(F.coalesce(F.col("toxic") == 1, F.lit(False))).alias("bad"),
     )
-    schema = spark.read.parquet(path).schema
-    docs = spark.readStream.schema(schema).option("maxBytesPerTrigger", max(1, -(-_total_bytes(spark, path) // batches)))
-    named = docs.parquet(path).select(
+    named = _stream(spark, path, batches).select(
         F.col("doc_id").cast("bigint"), F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"), "text"
     )
     measured = named.mapInArrow(lambda b: _measured(b, filters), MEASURED)
