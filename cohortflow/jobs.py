@@ -6,6 +6,7 @@ course's settings in ``CourseParams``; pass ``params`` to run another day or siz
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from cohortflow.plans import reports as RP
 from cohortflow.plans import rooms as M
 from cohortflow.plans import runs as RUN
 from cohortflow.plans import support as S
+from cohortflow.plans.checklists import archive_checklist
 from cohortflow.session import materialize
 from cohortflow.sources.tables import CourseTables
 
@@ -470,7 +472,7 @@ def daily_archive(
     """Archive the checklist under the day before ``as_of`` and read that partition back."""
     t, p = _setup(spark, folder, params)
     roster, seated = rooms_and_roster(t, p)
-    return RUN.archive_checklist(checklist_frame(p, roster, seated), out_dir, p)
+    return archive_checklist(checklist_frame(p, roster, seated), out_dir, p.as_of - dt.timedelta(days=1))
 
 
 def message_outbox(

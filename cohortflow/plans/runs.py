@@ -7,9 +7,8 @@ for the same day replaces exactly that day's outputs.
 
 Output layout under ``out_dir``:
 
-- ``checklist/``: the day's attendance checklist report (CSV with a header).
+- ``checklist/``, ``checklists/`` and ``checklist_archive/``: see ``plans/checklists.py``.
 - ``progress_report/``: the staff progress report (CSV with a header).
-- ``checklist_archive/archive_day=<d-M-yyyy>/``: earlier checklists, one partition per day.
 - ``outbox/as_of=<yyyy-MM-dd>/``: the personal messages to deliver, one partition per day.
 - ``support_summary/as_of=<yyyy-MM-dd>/``: support summaries per channel.
 """
@@ -20,61 +19,27 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortflow.config import CourseParams
-from cohortflow.functions.dates import archive_day_label
 from cohortflow.functions.text import dashes_if_null
 from cohortflow.plans import agenda as A
 from cohortflow.plans import messages as MS
 from cohortflow.plans import roster as R
 from cohortflow.plans import rooms as M
 from cohortflow.plans import support as S
+from cohortflow.plans.checklists import publish_checklist
 from cohortflow.session import materialize
-from cohortflow.sinks.files import read_lines, read_report, replace_partition, write_report
+from cohortflow.sinks.files import read_lines, replace_partition, write_report
 from cohortflow.sources.tables import CourseTables
 
 PROGRESS_REPORT_SCHEMA = StructType(
     [StructField(c, StringType()) for c in ("first_name", "last_name", "project", "milestone", "task")]
 )
 
-CHECKLIST_SCHEMA = StructType(
-    [
-        StructField("row_no", LongType()),
-        StructField("user_id", StringType()),
-        StructField("group_name", StringType()),
-        StructField("project", StringType()),
-        StructField("room", LongType()),
-        StructField("lesson", StringType()),
-        StructField("milestone", StringType()),
-        StructField("task", StringType()),
-        StructField("name", StringType()),
-        StructField("last_name", StringType()),
-        StructField("email", StringType()),
-        StructField("present", BooleanType()),
-        StructField("seen_instructor", BooleanType()),
-        StructField("updated_tasks", BooleanType()),
-        StructField("comment", StringType()),
-    ]
-)
-
-# The stored checklist also says which day it is for.
-STORED_CHECKLIST_SCHEMA = StructType([*CHECKLIST_SCHEMA.fields, StructField("as_of", StringType())])
-# What staff enter by hand.
-MARKS = ["present", "seen_instructor", "updated_tasks", "comment"]
-
-ARCHIVE_COLUMNS = ["archive_day", "row_no", "user_id", "project", "room", "name", "present", "seen_instructor",
-                   "updated_tasks", "comment"]
 OUTBOX_COLUMNS = ["as_of", "user_id", "channel", "route", "text"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def progress_report_rows(roster: DataFrame) -> DataFrame:
     """Report rows in report order, missing values shown as '---'."""
     order = R.progress_order(roster).withColumnRenamed("position", "row_no")
@@ -97,36 +62,6 @@ def publish_progress_report(roster: DataFrame, out_dir: str) -> DataFrame:
     return read_lines(roster.sparkSession, path, PROGRESS_REPORT_SCHEMA)
 
 
-def archive_checklist(checklist: DataFrame, out_dir: str, p: CourseParams) -> DataFrame:
-    """Store ``checklist`` under the day before ``as_of``; only that day's partition is replaced."""
-    day = archive_day_label(p.as_of)
-    path = os.path.join(out_dir, "checklist_archive")
-    rows = checklist.select(*[c for c in ARCHIVE_COLUMNS if c != "archive_day"])
-    return replace_partition(rows, path, "archive_day", day).select(F.lit(day).alias("archive_day"), *rows.columns)
-
-
-def publish_checklist(sheet: DataFrame, out_dir: str, p: CourseParams) -> None:
-    """Replace the stored checklist with ``sheet``, losing nothing that staff have entered.
-
-    A checklist of an earlier day is archived first. One of the same day, from an earlier run,
-    is not: its marks move to the new checklist instead.
-    """
-    spark, day = sheet.sparkSession, p.as_of.isoformat()
-    path = os.path.join(out_dir, "checklist")
-    if _exists(spark, path):
-        stored = materialize(read_report(spark, path, STORED_CHECKLIST_SCHEMA))
-        if stored.where(F.col("as_of") == day).isEmpty():
-            if not stored.isEmpty():
-                archive_checklist(stored, out_dir, p)
-        else:
-            marks = stored.select("user_id", *[F.col(c).alias(f"_{c}") for c in MARKS])
-            joined = sheet.join(marks, "user_id", "left")
-            sheet = joined.select(
-                *[F.coalesce(f"_{c}", c).alias(c) if c in MARKS else F.col(c) for c in sheet.columns]
-            )
-    write_report(sheet.withColumn("as_of", F.lit(day)), path)
-
-
 def write_outbox(messages: DataFrame, out_dir: str, p: CourseParams) -> DataFrame:
     """Write the day's messages to the outbox partition for ``as_of`` and return it as read back."""
     rows = messages.drop("as_of", "greeting_idx")
@@ -137,8 +72,8 @@ def write_outbox(messages: DataFrame, out_dir: str, p: CourseParams) -> DataFram
 def daily_agenda_run(spark: SparkSession, folder: str, out_dir: str, params: CourseParams | None = None) -> DataFrame:
     """The daily batch: roster, rooms, checklist, progress report, archive and outbox for ``as_of``.
 
-    The previous day's checklist (if the output folder holds one) is archived under
-    yesterday's date before the new one replaces it; see ``publish_checklist`` for reruns.
+    The checklist that the output folder holds, with what staff entered, is stored under its own
+    day before the new one replaces it.
     Rooms, checklist and messages follow ``params.by``. Returns the outbox rows for the
     day: as_of, user_id, group_name, project_name, room, route, channel, text.
     """
@@ -147,7 +82,7 @@ def daily_agenda_run(spark: SparkSession, folder: str, out_dir: str, params: Cou
     roster = materialize(M.grouped(R.learner_roster(t, p), p))
     seated = materialize(M.seating(roster, p))
 
-    publish_checklist(MS.checklist(M.room_member_order(seated, roster), p), out_dir, p)
+    publish_checklist(MS.checklist(M.room_member_order(seated, roster), p), out_dir, p.as_of)
     publish_progress_report(roster, out_dir)
 
     agenda = A.agenda_text(t.calendar_entries, p)
@@ -156,6 +91,14 @@ def daily_agenda_run(spark: SparkSession, folder: str, out_dir: str, params: Cou
     return outbox.select("as_of", "user_id", "group_name", "project_name", "room", "route", "channel", "text")
 
 
+def checklist_run(t: CourseTables, out_dir: str, params: CourseParams | None = None) -> None:
+    """Publish the checklist of ``as_of`` alone."""
+    p = (params or CourseParams()).validate()
+    roster = materialize(M.grouped(R.learner_roster(t, p), p))
+    seated = materialize(M.seating(roster, p))
+    publish_checklist(MS.checklist(M.room_member_order(seated, roster), p), out_dir, p.as_of)
+
+
 def progress_report_run(spark: SparkSession, folder: str, out_dir: str, params: CourseParams | None = None) -> DataFrame:
     """Build the roster and replace the staff progress report; returns the report as written."""
     p = (params or CourseParams()).validate()

@@ -28,8 +28,11 @@ from cohortflow.functions.dates import epoch_to_ntz
 from cohortflow.plans.support import CHAT_COLUMNS, answered
 from cohortflow.schemas import CHAT_MESSAGES
 from cohortflow.sinks.files import write_partition
+from cohortflow.sinks.versions import exists
 
 KEY = ["channel", "day"]
+# Compressed size of the export files that one micro-batch takes.
+BATCH_BYTES = 8 << 30
 
 
 def support_rows(chat: DataFrame, bot_id: str) -> DataFrame:
@@ -52,12 +55,6 @@ def count_days(rows: DataFrame) -> DataFrame:
     ).withColumn("waiting", (F.col("total") - F.col("answered")).cast("bigint"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _batch_writer(out_dir: str, bot_id: str):
     rows_path = os.path.join(out_dir, "rows")
     counts_path = os.path.join(out_dir, "counts")
@@ -69,7 +66,7 @@ def _batch_writer(out_dir: str, bot_id: str):
         days = [r.day for r in fresh.select("day").distinct().collect()]
         if not days:
             return
-        if _exists(spark, rows_path):
+        if exists(spark, rows_path):
             stored = spark.read.parquet(rows_path).where(F.col("day").isin(days)).select("day", "_key")
             fresh = fresh.join(stored, ["day", "_key"], "left_anti")
         fresh.write.mode("append").partitionBy("day").parquet(rows_path)
@@ -85,11 +82,15 @@ def start_support_counts(
     out_dir: str,
     checkpoint: str,
     params: CourseParams | None = None,
-    files_per_trigger: int = 1,
+    bytes_per_trigger: int = BATCH_BYTES,
 ) -> StreamingQuery:
-    """Process every file now in ``source_dir`` (then stop); rerun to pick up new files."""
+    """Process every file now in ``source_dir`` (then stop); rerun to pick up new files.
+
+    A micro-batch takes files of up to ``bytes_per_trigger`` together, one at least, so that
+    thousands of small exports don't become thousands of batches.
+    """
     p = params or CourseParams()
-    stream = spark.readStream.schema(CHAT_MESSAGES).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+    stream = spark.readStream.schema(CHAT_MESSAGES).option("maxBytesPerTrigger", bytes_per_trigger).parquet(source_dir)
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(_batch_writer(out_dir, p.support_bot_id))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortflow import jobs
 from cohortflow.config import CourseParams
-from cohortflow.plans.runs import STORED_CHECKLIST_SCHEMA
+from cohortflow.plans.checklists import STORED_CHECKLIST_SCHEMA
 from cohortflow.session import materialize
 from cohortflow.sinks.files import read_report, write_report
 

@@ -41,3 +41,19 @@ def test_counts_survive_restart_and_late_rows(spark, tmp_path):
         ("C1", dt.date(2026, 1, 13), 1, 0, 1),
         ("C2", dt.date(2026, 1, 10), 1, 0, 1),
     ]
+
+
+def test_many_small_files_take_few_batches(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / d) for d in ("landing", "out", "ckpt"))
+    # Made-up support requests, one for each file.
+    rows = [msg(f"C{i % 3}", ts(10 + i % 2, 9), f"Ann (t{i})") for i in range(40)]
+    spark.createDataFrame(rows, CHAT_MESSAGES).repartition(40).write.parquet(landing)
+    query = ST.start_support_counts(spark, landing, out, ckpt)
+    query.awaitTermination()
+    assert sum(p.numInputRows > 0 for p in query.recentProgress) == 1
+    by_file = str(tmp_path / "by_file")
+    few = ST.start_support_counts(spark, landing, by_file, str(tmp_path / "ckpt2"), bytes_per_trigger=40_000)
+    few.awaitTermination()
+    assert sum(p.numInputRows > 0 for p in few.recentProgress) > 1
+    counts = [sorted(tuple(r) for r in ST.current_support_counts(spark, o).collect()) for o in (out, by_file)]
+    assert counts[0] == counts[1] and sum(r[2] for r in counts[0]) == 40
