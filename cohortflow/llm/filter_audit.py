@@ -3,8 +3,8 @@
 The documents' files are read as a stream, a share of them at a time. Every text gets a mask with
 one bit for each filter that it fails. All but one of the filters look at the text alone. A copy
 fails the last one if a document with a smaller id has the same text, and that document may arrive
-later. So the stream keeps, for each text, its smallest id so far and where that document was
-counted. When a smaller id arrives, the earlier document's count is taken back and entered again
+later. So the stream keeps a state for each text: its smallest id so far and where that document
+was counted. When a smaller id arrives, the earlier document's count is taken back and entered again
 as a copy's.
 
 What leaves the stream are changes to a small table: documents for each part of the corpus and
@@ -13,21 +13,19 @@ mask. Every order of the filters is then answered from that table, without readi
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import reduce
 from hashlib import sha256
 from itertools import permutations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortflow.llm.statistics import CAPITALS
 from cohortflow.llm.words import Texts, byte_set, repeated_within, slices
-from cohortflow.session import scratch_dir, ship_package
+from cohortflow.session import materialize, scratch_dir, ship_package
 
 MARKUP = byte_set(b"#$%&*|")
 
@@ -61,12 +59,9 @@ COPIES = "E"
 
 # Stands for a missing id, which comes after all others.
 NO_ID = np.iinfo(np.int64).max
-# Narrow rows held in a task before they are merged.
-MERGE_ROWS = 200_000
 MEASURED = "doc_id bigint, part string, text binary, fails int"
-MERGED = "text binary, part string, cell int, first_id bigint, n_first bigint, n bigint"
-CHANGES = "part string, cell int, change bigint"
-STATE = "first_id bigint, parts array<string>, cells array<int>, counts array<bigint>"
+COUNTED = "part string, cell int, n bigint"
+FIRSTS = "text binary, doc_id bigint, cells array<struct<part:string,cell:int,n:bigint>>"
 
 
 def _measured(batches: Iterator[pa.RecordBatch], filters: dict[str, Callable]) -> Iterator[pa.RecordBatch]:
@@ -80,49 +75,40 @@ def _measured(batches: Iterator[pa.RecordBatch], filters: dict[str, Callable]) -
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "text", "fails"])
 
 
-def _merged(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row for each text, part and cell of a task, however many copies it holds."""
-    held: list[pd.DataFrame] = []
-
-    def merge() -> pd.DataFrame:
-        keys = ["text", "part", "cell"]
-        rows = pd.concat(held).groupby([*keys, "doc_id"], as_index=False).size()
-        ranked = rows.sort_values("doc_id", kind="stable").groupby(keys, as_index=False)
-        return ranked.agg(first_id=("doc_id", "first"), n_first=("size", "first"), n=("size", "sum"))
-
-    for frame in frames:
-        held.append(frame)
-        if sum(map(len, held)) >= MERGE_ROWS:
-            yield merge()
-            held.clear()
-    if sum(map(len, held)):
-        yield merge()
-
-
-def _settled(frames: Iterator[pd.DataFrame], state: GroupState, copy: int) -> pd.DataFrame:
-    """What new documents with one text change in the counts; ``copy`` is the bit of the filter for copies."""
-    rows = pd.concat(frames)
-    change: Counter[tuple[str, int]] = Counter()
-    held: Counter[tuple[str, int]] = Counter()
-    first = int(rows["first_id"].min())
-    if state.exists:
-        before, *cells = state.get
-        held.update({(part, cell): n for part, cell, n in zip(*cells)})
-        if first < before:  # these turn out to be copies
-            for (part, cell), n in held.items():
-                change[part, cell] -= n
-                change[part, cell | copy] += n
-            held.clear()
-        first = min(first, before)
-    for part, cell, first_id, n_first, n in rows[["part", "cell", "first_id", "n_first", "n"]].itertuples(index=False):
-        if first_id == first:
-            held[part, cell] += int(n_first)
-            change[part, cell] += int(n_first)
-            n -= n_first
-        change[part, cell | copy] += int(n)
-    state.update((first, [p for p, _ in held], [c for _, c in held], list(held.values())))
-    found = [(part, cell, n) for (part, cell), n in change.items() if n]
-    return pd.DataFrame(found, columns=["part", "cell", "change"])
+def _first_documents(rows: DataFrame) -> DataFrame:
+    """For each ``text`` the smallest ``doc_id`` and the ``cells`` that its rows were counted in."""
+    cells = F.flatten(F.collect_list("cells")).alias("cells")  # of one document, so few
+    documents = rows.groupBy("text", "doc_id").agg(cells)
+    return documents.groupBy("text").agg(F.min(F.struct("doc_id", "cells")).alias("first"))
+
+
+def _take_in(batch: DataFrame, number: int, folder: str, copy: int) -> None:
+    """Store what the documents of one micro-batch change; ``copy`` is the bit of the filter for copies.
+
+    The state, each text's first document, is a log: a batch adds the texts that it changed. A batch
+    that is run again reads only the log of those before it, and replaces its own part.
+    """
+    spark = batch.sparkSession
+    seen = materialize(batch.groupBy("text", "doc_id", "part", "cell").agg(F.count(F.lit(1)).alias("n")))
+    new = _first_documents(seen.select("text", "doc_id", F.array(F.struct("part", "cell", "n")).alias("cells")))
+    log = [f"{folder}/firsts/{earlier}" for earlier in range(number)]
+    known = spark.read.schema(FIRSTS).parquet(*log) if log else spark.createDataFrame([], FIRSTS)
+    both = new.join(_first_documents(known).withColumnRenamed("first", "before"), "text", "left")
+    both = both.where("before is null or first.doc_id <= before.doc_id")
+    outdone = F.when(F.col("first.doc_id") < F.col("before.doc_id"), F.col("before.cells")).alias("outdone")
+    both.select("text", "first.*", outdone).write.mode("overwrite").parquet(f"{folder}/firsts/{number}")
+
+    # Every document counts as a copy, apart from the first of each text.
+    firsts = spark.read.parquet(f"{folder}/firsts/{number}")
+    as_copy = F.col("cell").bitwiseOR(copy).alias("cell")
+    gained, lost = firsts.select(F.inline("cells")), firsts.select(F.inline("outdone"))
+    changes = [
+        seen.select("part", as_copy, "n"),
+        gained.select("part", "cell", "n"), gained.select("part", as_copy, -F.col("n")),
+        lost.select("part", "cell", -F.col("n")), lost.select("part", as_copy, "n"),
+    ]
+    summed = reduce(DataFrame.unionAll, changes).groupBy("part", "cell").agg(F.sum("n").alias("n"))
+    summed.write.mode("overwrite").parquet(f"{folder}/changes/{number}")
 
 
 def _stream(spark: SparkSession, path: str, batches: int) -> DataFrame:
@@ -167,18 +153,11 @@ def failure_counts(
         "text", "part", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"),
         F.col("fails").bitwiseOR(flag("good", 1)).bitwiseOR(flag("bad", 2)).alias("cell"),
     )
-    changes = cells.mapInPandas(_merged, MERGED).groupBy("text").applyInPandasWithState(
-        lambda key, frames, state: iter([_settled(frames, state, copy)]),
-        CHANGES, STATE, "update", GroupStateTimeout.NoTimeout,
-    )
-
-    def store(batch: DataFrame, number: int) -> None:
-        summed = batch.groupBy("part", "cell").agg(F.sum("change").alias("change"))
-        summed.write.mode("overwrite").parquet(f"{folder}/changes/batch={number}")
-
-    query = changes.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress")
-    query.foreachBatch(store).trigger(availableNow=True).start().awaitTermination()
-    totals = spark.read.schema(f"{CHANGES}, batch int").parquet(f"{folder}/changes").groupBy("part", "cell").agg(F.sum("change").alias("n"))
+    query = cells.writeStream.option("checkpointLocation", f"{folder}/progress")
+    query = query.foreachBatch(lambda batch, number: _take_in(batch, number, folder, copy))
+    query.trigger(availableNow=True).start().awaitTermination()
+    changes = spark.read.schema(COUNTED).option("recursiveFileLookup", True).parquet(f"{folder}/changes")
+    totals = changes.groupBy("part", "cell").agg(F.sum("n").alias("n"))
     return totals.select(
         "part",
         F.col("cell").bitwiseAND(2 * copy - 1).alias("fails"),
