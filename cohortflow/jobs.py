@@ -14,16 +14,20 @@ from pyspark.sql import functions as F
 
 from cohortflow.config import CourseParams
 from cohortflow.functions.text import capitalize_first, dashes_if_null, display_name as display_name_expr
+from cohortflow.plans import activity as AC
+from cohortflow.plans import history as H
 from cohortflow.plans import roster as R
 from cohortflow.plans import agenda as A
 from cohortflow.plans import digests as D
 from cohortflow.plans import messages as MS
 from cohortflow.plans import reports as RP
 from cohortflow.plans import rooms as M
+from cohortflow.plans import rotation as RO
 from cohortflow.plans import runs as RUN
 from cohortflow.plans import support as S
 from cohortflow.plans.checklists import archive_checklist
-from cohortflow.session import materialize
+from cohortflow.session import materialize, scratch_dir
+from cohortflow.sinks.files import read_table, replace_table
 from cohortflow.sources.tables import CourseTables
 
 
@@ -434,6 +438,35 @@ def support_summary(spark: SparkSession, folder: str, params: CourseParams | Non
     return S.support_summary(t.chat_messages, p)
 
 
+def rotating_rooms(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    """Rooms for the five sessions up to ``as_of``, with new roommates in each."""
+    t, p = _setup(spark, folder, params)
+    return RO.rotating_rooms(t, p, RO.session_days(p.as_of))
+
+
+# ---------------------------------------------------------------- history and activity
+
+
+def roster_history(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    return H.roster_history(t, p)
+
+
+def study_sessions(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, _ = _setup(spark, folder, params)
+    return AC.study_sessions(t)
+
+
+def active_learners_by_range(
+    spark: SparkSession, folder: str, params: CourseParams | None = None, *, out_dir: str | None = None
+) -> DataFrame:
+    """Store a summary of every week under ``out_dir`` and answer all ranges of weeks from them."""
+    t, _ = _setup(spark, folder, params)
+    path = f"{out_dir or scratch_dir(spark, 'weeks')}/weekly_learners"
+    replace_table(AC.weekly_learners(t), path)
+    return AC.learners_by_range(read_table(spark, path))
+
+
 # ---------------------------------------------------------------- scheduled runs and their outputs
 #
 # ``out_dir`` is the course's output folder, on storage that all executors share; each day's

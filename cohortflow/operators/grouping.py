@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.operators.ranking import null_safe_join, ordered_position
+from cohortflow.operators.ranking import broadcast_if_small, null_safe_join, ordered_position
 
 
 def room_count(n: Column, size: int) -> Column:
@@ -45,7 +45,7 @@ def number_rooms(
     """
     per_room = chunked.groupBy(group, "local_room").agg(F.count(F.lit(1)).alias("size"))
     groups = group_offsets(per_room, group, first_room, nulls_last)
-    numbered = null_safe_join(per_room, F.broadcast(groups), [group])
+    numbered = null_safe_join(per_room, broadcast_if_small(groups), [group])
     return numbered.select(
         group,
         F.col("local_room").cast("bigint").alias("local_room"),
@@ -58,8 +58,8 @@ def number_rooms(
 def group_offsets(per_room: DataFrame, group: str, first_room: int, nulls_last: bool = True) -> DataFrame:
     """One row per group: ``_base`` (its first room number) and ``group_start`` (learners before it).
 
-    ``per_room`` has one row per (group, local_room) with its ``size``. The result has one
-    row per group, so it is safe to broadcast.
+    ``per_room`` has one row per (group, local_room) with its ``size``; the result has one row
+    per group.
     """
     groups = per_room.groupBy(group).agg(F.count(F.lit(1)).alias("_rooms"), F.sum("size").alias("_learners"))
     key = F.col(group).asc_nulls_last() if nulls_last else F.col(group).asc_nulls_first()

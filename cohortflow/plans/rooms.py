@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortflow.config import CourseParams
 from cohortflow.functions.text import capitalize_first, display_name
 from cohortflow.operators.grouping import chunk_with_tail_merge, group_offsets, number_rooms
-from cohortflow.operators.ranking import null_safe_join, ordered_position
+from cohortflow.operators.ranking import broadcast_if_small, null_safe_join, ordered_position
 from cohortflow.plans.roster import roster_sort
 
 
@@ -65,7 +65,7 @@ def seating(roster: DataFrame, p: CourseParams, keep: Sequence[str] = ()) -> Dat
     chunks = chunked(roster, p, keep)
     per_room = chunks.groupBy("group_name", "local_room").agg(F.count(F.lit(1)).alias("size"))
     groups = group_offsets(per_room, "group_name", p.first_room, nulls_last=True)
-    seated = null_safe_join(chunks, F.broadcast(groups), ["group_name"])
+    seated = null_safe_join(chunks, broadcast_if_small(groups), ["group_name"])
     seated = seated.withColumn("room", (F.col("_base") + F.col("local_room")).cast("bigint"))
     return seated.select(
         "user_id", "group_name", "room", "seat", "position", "local_room", F.col("group_start").cast("bigint"),

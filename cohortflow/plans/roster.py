@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.config import CourseParams
 from cohortflow.functions.dates import midnight
-from cohortflow.operators.ranking import first_per_key, ordered_position, rank_table
+from cohortflow.operators.ranking import broadcast_if_small, first_per_key, ordered_position, rank_table
 from cohortflow.sources.tables import CourseTables
 
 ACCOUNT_FIELDS = ["user_id", "first_name", "last_name", "preferred_name", "email", "slack_id"]
@@ -119,7 +119,7 @@ def project_rank(t: CourseTables, p: CourseParams) -> DataFrame:
 def furthest_task(t: CourseTables, p: CourseParams) -> DataFrame:
     """Each learner's furthest completed task in curriculum order, whenever it was done."""
     ranks = project_rank(t, p).select("project_name", "project_idx")
-    done = completed_tasks(t).select("user_id", "task_id", *TASK_FIELDS).join(F.broadcast(ranks), "project_name", "left")
+    done = completed_tasks(t).select("user_id", "task_id", *TASK_FIELDS).join(broadcast_if_small(ranks), "project_name", "left")
     best = first_per_key(
         done,
         ["user_id"],
@@ -144,7 +144,7 @@ def projects_touched(t: CourseTables) -> DataFrame:
 def task_progress(t: CourseTables, p: CourseParams) -> DataFrame:
     """``furthest_task`` and ``projects_touched`` together, from one join of the two big tables."""
     ranks = project_rank(t, p).select("project_name", "project_idx")
-    done = completed_tasks(t).select("user_id", "task_id", *TASK_FIELDS).join(F.broadcast(ranks), "project_name", "left")
+    done = completed_tasks(t).select("user_id", "task_id", *TASK_FIELDS).join(broadcast_if_small(ranks), "project_name", "left")
     order = ["project_idx", "milestone_idx", "task_idx", "task_id"]
     best = F.max(F.struct(*order, *[c for c in TASK_FIELDS if c not in order])).alias("best")
     # The curriculum has few projects, so a learner's set of them is small.
@@ -237,7 +237,7 @@ def dedupe_keep_last(t: CourseTables, p: CourseParams) -> DataFrame:
     return first_per_key(enrich_learners(t, p), ["user_id"], keep_last_order())
 
 
-def _members(t: CourseTables, p: CourseParams) -> DataFrame:
+def roster_members(t: CourseTables, p: CourseParams) -> DataFrame:
     """One row per roster learner: account, enrolment and active project."""
     people = first_per_key(
         placeholder_filter(t, p),
@@ -267,7 +267,7 @@ def _roster_core(t: CourseTables, p: CourseParams) -> DataFrame:
         "n_projects",
     )
     return (
-        _members(t, p)
+        roster_members(t, p)
         .join(roster_lesson(t).select("user_id", "lesson", "lesson_idx"), "user_id", "left")
         .join(furthest, "user_id", "left")
     )
@@ -364,7 +364,7 @@ def roster_with_flags(t: CourseTables, p: CourseParams) -> DataFrame:
     """The roster plus the membership flags and project count behind its label."""
     core = _membership(_roster_core(t, p), t)
     labelled = core.withColumn("status", status_label(p))
-    return fold_groups(labelled, _members(t, p), p)
+    return fold_groups(labelled, roster_members(t, p), p)
 
 
 def learner_roster(t: CourseTables, p: CourseParams) -> DataFrame:
