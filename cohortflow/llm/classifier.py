@@ -106,14 +106,17 @@ def fit_latent(counts: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSI
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
     """Fit on at most ``sample`` of the ``labels`` (``doc_id``, ``quality`` of 0 or 1), chosen by hash.
 
-    Rows without a label or a document are left out; without any, every score is 0.5.
+    Rows without a label or a document are left out; without any, every score is 0.5. Of several
+    texts with one id, one is learnt from.
     """
     ship_package(docs.sparkSession)
     known = labels.where("doc_id is not null and quality is not null").select(
         F.col("doc_id").alias("_labelled"), F.col("quality").cast("double").alias("_label")
     )
     chosen = known.orderBy(F.xxhash64("_labelled"), "_labelled", "_label").limit(sample)
-    texts = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled")).select("doc_id", "_label", "text")
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled"))
+    # One text for each label, however many rows share its id.
+    texts = found.groupBy("doc_id", "_label").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,22 +132,25 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qua
     return fit_latent(counts, np.array(rows["label"]))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """``docs`` with ``score`` (0 to 1, higher for label 1) and ``predicted`` (1 from ``min_score`` on).
+def score_quality(
+    docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE, names: tuple[str, str] = ("score", "predicted")
+) -> DataFrame:
+    """``docs`` with a score (0 to 1, higher for label 1) and a prediction (1 from ``min_score`` on).
 
-    Only ``text`` is judged, as a whole; a null text is empty. The other columns stay, except
-    that old ``score`` and ``predicted`` are replaced. Repeated rows get equal scores.
+    Only ``text`` is judged, as a whole; a null text is empty. The new columns are called ``names``;
+    other columns stay, except that old ones of these names are replaced. Repeated rows get equal
+    scores.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    source = docs.drop("score", "predicted")
+    source = docs.drop(*names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shared.value.scores(term_counts(texts)) for _, _, texts in slices(batch["text"])]
             score = np.concatenate(found) if found else np.zeros(0)
             columns = [*batch.columns, pa.array(score), pa.array((score >= min_score).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "score", "predicted"])
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, *names])
 
-    added = [T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())]
+    added = [T.StructField(names[0], T.DoubleType()), T.StructField(names[1], T.IntegerType())]
     return source.mapInArrow(run, T.StructType([*source.schema.fields, *added]))

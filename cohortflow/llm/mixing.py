@@ -115,6 +115,6 @@ def take_copies(docs: DataFrame, mixed: DataFrame, key: str = "doc_id") -> DataF
     must be unique there. Copies keep their ``doc_id``. A null key matches the row with a null key.
     """
     copies = mixed.where(F.col("copies") > 0).select(F.col(key).alias("_mix_id"), F.col("copies").alias("_copies"))
-    joined = docs.join(copies, docs[key].eqNullSafe(F.col("_mix_id")), "inner")
-    repeated = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    return repeated.select(*[docs[c] for c in docs.columns])
+    joined = docs.join(copies, docs[key].eqNullSafe(copies["_mix_id"]), "inner")
+    times = F.sequence(F.lit(1), copies["_copies"].cast("int"))
+    return joined.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.explode(times)).select("row.*")

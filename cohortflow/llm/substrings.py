@@ -17,7 +17,9 @@ all the window's words verifies the repeat. Neighbouring windows mostly share th
 travel as one row.
 
 A passage that very many documents share is recognized inside a task first; the task then sends
-a single witness of it instead of every occurrence.
+a single witness of it instead of every occurrence. Some symbols are fixed by so many different
+windows that one task would get too many of them. A sample of the corpus shows which these are, and
+their windows are dealt out by their own hash as well. Only the way they travel depends on that.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.llm.words import Texts, mixed, slices, window_hashes
-from cohortflow.session import ship_package
+from cohortflow.session import materialize, ship_package
 
 WINDOW_WORDS = 35
 ROUNDS = 3
@@ -40,6 +42,12 @@ HASH_BYTES = 6
 # Text handled at once by a task, and windows compared at once.
 SLICE_BYTES = 8 << 20
 COMPARED_WINDOWS = 1_000_000
+# Symbols with more than this share of all windows count as frequent, judged by one document in
+# so many; each one's windows are dealt out to so many places.
+FREQUENT = 0.001
+SAMPLED = 100
+SPREAD = 256
+NO_SYMBOLS = np.zeros(0, np.uint64)
 
 PACKET_SCHEMA = "symbol bigint, row_key bigint, start int, count int, known boolean, hashes binary"
 RUN_SCHEMA = "row_key bigint, start int, stop int"
@@ -145,7 +153,9 @@ def _runs(flags: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.flatnonzero(begin), np.flatnonzero(end) + 1
 
 
-def _packets(texts: Texts, keys: np.ndarray, length: int, rounds: int) -> pa.RecordBatch | None:
+def _packets(
+    texts: Texts, keys: np.ndarray, length: int, rounds: int, frequent: np.ndarray = NO_SYMBOLS
+) -> pa.RecordBatch | None:
     """The windows of some texts: those repeated here as runs, the others to be compared elsewhere."""
     words = texts.word_hashes()
     hashes = window_hashes(words, length)
@@ -163,6 +173,8 @@ def _packets(texts: Texts, keys: np.ndarray, length: int, rounds: int) -> pa.Rec
     gap = np.append(True, np.diff(starts) != 1)
 
     symbols = window_symbols(starts, symbol_levels(words, texts, rounds), length)
+    spread = np.isin(symbols, frequent)
+    symbols[spread] = mixed(symbols[spread] + hashes[spread] % np.uint64(SPREAD))
     sent = np.flatnonzero(~again)  # of the windows repeated here, one witness
     known = repeated[sent]
     new = np.append(True, (np.diff(sent) != 1) | (np.diff(symbols[sent]) != 0) | (known[1:] != known[:-1]))
@@ -239,18 +251,40 @@ def _repeats_by_symbol(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield _repeats(pa.Table.from_batches(held))
 
 
+def frequent_symbols(docs: DataFrame, window: int, rounds: int, share: float = FREQUENT, every: int = SAMPLED) -> np.ndarray:
+    """Symbols that more than ``share`` of the windows travel with, judged by one in ``every`` documents.
+
+    There can't be more than ``1 / share`` of them.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["row_key"].to_numpy()
+            for row, to, texts in slices(batch["text"], SLICE_BYTES):
+                if (packets := _packets(texts, keys[row:to], window, rounds)) is not None:
+                    yield packets.select(["symbol", "count"])
+
+    sample = docs.where(F.pmod("row_key", F.lit(every)) == 0).select("row_key", "text")
+    counts = sample.mapInArrow(count, "symbol bigint, count int").groupBy("symbol").agg(F.sum("count").alias("n"))
+    counts = materialize(counts)
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    found = counts.where(F.col("n") > share * total).collect()
+    return np.array([r.symbol for r in found], np.int64).view(np.uint64)
+
+
 def repeated_runs(docs: DataFrame, window: int = WINDOW_WORDS, rounds: int = ROUNDS) -> DataFrame:
     """Where repeated windows start: ``row_key, start, stop`` (window starts, ``stop`` excluded).
 
     ``docs`` has ``row_key`` and ``text``. Runs of one document may touch, but not overlap.
     """
     ship_package(docs.sparkSession)
+    frequent = frequent_symbols(docs, window, rounds)
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch["row_key"].to_numpy()
             for row, to, texts in slices(batch["text"], SLICE_BYTES):
-                if (packets := _packets(texts, keys[row:to], window, rounds)) is not None:
+                if (packets := _packets(texts, keys[row:to], window, rounds, frequent)) is not None:
                     yield packets
 
     packets = docs.select("row_key", "text").mapInArrow(name, PACKET_SCHEMA)
@@ -272,8 +306,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, rounds: int = RO
         F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.xxhash64("doc_id", "text").alias("row_key")
     )
     runs = repeated_runs(keyed, window, rounds)
-    # A document has at most one run for every word, and few in practice.
-    per_row = runs.groupBy(F.col("row_key").alias("_key")).agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
+    # A document has at most one run for every word, and few in practice. Rows that are equal in id
+    # and text share their runs.
+    per_row = runs.groupBy(F.col("row_key").alias("_key")).agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,6 +18,7 @@ from cohortflow.llm.classifier import fit_quality, score_quality
 from cohortflow.llm.mixing import mix_sources, take_copies
 from cohortflow.llm.quality_rules import quality_rules
 from cohortflow.llm.tokens import WordEncoder
+from cohortflow.session import scratch_dir
 
 WORDS = ["alder", "Birch,", "cedar", "daß", "élan", "fir.", "ginkgo", "hazel", "ivy", "juniper"]
 # Extra columns carry names that the operators use inside.
@@ -154,6 +155,23 @@ def test_repeated_passages_equal_brute_force(docs, none, texts, rounds):
     assert substrings.remove_repeats(none).count() == 0
 
 
+def test_frequent_symbols_are_spread_with_equal_results(spark, docs, monkeypatch):
+    keyed = docs.select("text", F.xxhash64("doc_id", "text").alias("row_key"))
+    plain = {tuple(r) for r in substrings.repeated_runs(keyed, 12).collect()}
+    frequent = substrings.frequent_symbols(keyed, 12, 3, share=0.002, every=1)
+    assert 0 < len(frequent) <= 500
+    monkeypatch.setattr(substrings, "frequent_symbols", lambda *_: frequent)
+    covered = lambda runs: {(key, at) for key, start, stop in runs for at in range(start, stop)}
+    assert covered(tuple(r) for r in substrings.repeated_runs(keyed, 12).collect()) == covered(plain)
+
+
+def test_thousands_of_repeated_rows_share_their_runs(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    rows = [(1, text)] * 3000 + [(2, text + " end"), (3, text[::-1])]
+    found = substrings.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(6)).collect()
+    assert Counter((r.doc_id, r.n_removed, r.text) for r in found) == {(1, 50, ""): 3000, (2, 50, "end"): 1, (3, 0, text[::-1]): 1}
+
+
 def test_search_equals_all_products(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=4).round(1)]) for i in range(300)]
@@ -210,6 +228,27 @@ def test_stages_tell_rows_apart_without_unique_ids(spark):
     assert abs(len(mixed) - 1.5 * len(rows)) <= 1 and all(taken[text] <= 2 * n for text, n in held.items())
 
 
+def test_stages_keep_columns_that_are_called_like_their_own(spark):
+    schema = "doc_id long, text string, source string, score string, predicted string, accepted string, row string, _copies string"
+    rows = [(i, f"text {i}", "a", "s", "p", "a", "r", "c") for i in range(20)]
+    table = spark.createDataFrame(rows, schema)
+    everything = {corpus_pipeline.good_quality: 20, corpus_pipeline.one_of_each: 20, corpus_pipeline.mixed: 30}
+    labels = spark.createDataFrame([(i, 1) for i in range(20)], "doc_id long, quality int")
+    folder = scratch_dir(spark, "labels")
+    labels.write.parquet(f"{folder}/labels.parquet")
+    for stage, count in everything.items():
+        left = stage(spark, table, folder)
+        assert left.columns == table.columns and left.count() == count
+        assert {tuple(r)[2:] for r in left.collect()} == {rows[0][2:]}
+
+
+def test_one_text_is_learnt_from_for_each_label(spark):
+    texts = [(1, "the same id many times")] * 500 + [(1, "and once more"), (2, "another")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    model = fit_quality(docs, spark.createDataFrame([(1, 1), (2, 0), (2, 0)], "doc_id long, quality int"))
+    assert sorted(model.labels) == [0, 1]
+
+
 def test_classifier_on_labels_held_out(spark, none):
     rng = random.Random(1)
     rows = []
