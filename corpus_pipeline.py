@@ -21,18 +21,28 @@ from cohortflow.llm.simhash import near_duplicates
 from cohortflow.session import materialize, scratch_dir
 
 
-# Tells rows apart whose ids are missing or equal.
-KEY = "_row"
+def unused(name: str, docs: DataFrame) -> str:
+    """``name``, with underscores added until ``docs`` has no such column."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
-def with_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``KEY``, stored, because it would change if it were made again."""
-    return materialize(docs.withColumn(KEY, F.monotonically_increasing_id()))
+def with_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a unique column and its name, to tell rows apart whose ids are missing or equal.
+
+    The rows are stored, because the column would change if it were made again.
+    """
+    key = unused("row", docs)
+    return materialize(docs.withColumn(key, F.monotonically_increasing_id())), key
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return score_quality(docs, quality_model(spark, sf_dir, docs)).where("predicted = 1").select(*docs.columns)
+    score, accepted = unused("score", docs), unused("accepted", docs)
+    scored = score_quality(docs, quality_model(spark, sf_dir, docs), names=(score, accepted))
+    return scored.where(F.col(accepted) == 1).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,11 +50,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Exactly one row of a group stays, also where ids are missing or occur more than once.
     """
-    rows = with_key(docs)
-    found = near_duplicates(rows.select(F.col(KEY).alias("doc_id"), "text")).withColumnRenamed("doc_id", KEY)
-    named = found.join(rows.select(KEY, "doc_id"), KEY)
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", KEY))[KEY]
-    return rows.join(named.groupBy("component_id").agg(first.alias(KEY)), KEY, "left_semi").select(*docs.columns)
+    rows, key = with_key(docs)
+    found = near_duplicates(rows.select(F.col(key).alias("doc_id"), "text")).withColumnRenamed("doc_id", key)
+    named = found.join(rows.select(key, "doc_id"), key)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))[key]
+    return rows.join(named.groupBy("component_id").agg(first.alias(key)), key, "left_semi").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +67,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    rows = with_key(docs)
-    return take_copies(rows, mix_sources(rows, key=KEY), key=KEY).select(*docs.columns)
+    rows, key = with_key(docs)
+    return take_copies(rows, mix_sources(rows, key=key), key=key).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
