@@ -3,8 +3,9 @@
 A licence is reported if its mandatory phrase stands in the document, and enough of the notice's
 other words around it. So each notice is looked up by the words of its phrase that are rarest in the
 whole corpus, by inverse document frequency. Each says where the notice would begin if this word were
-the notice's; places on which they agree are compared word by word. As all words of the phrase must
-be there, no notice is missed, however many others a document holds.
+the notice's; where they agree, the phrase is compared word by word, and the rest of the notice by
+the words near by. As all words of the phrase must be there, no notice is missed, however many others
+a document holds.
 """
 
 from __future__ import annotations
@@ -25,33 +26,59 @@ from cohortflow.session import ship_package
 # Phrases that are reported wherever they stand, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Label, mandatory phrase and notice, as the licences' publishers word them.
+# Label, mandatory phrase and notice, as the licences' publishers word them. Without a notice of its
+# own the phrase is enough.
 NOTICES = [
     ("mit", "mit license", "Released under the MIT License"),
+    ("mit", "mit license copyright", ""),
     ("mit", "permission is hereby granted free of charge",
      "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
      "documentation files (the Software), to deal in the Software without restriction"),
-    ("apache-2.0", "apache license version 2 0", "Licensed under the Apache License, Version 2.0"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose",
+     "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+     "granted"),
+    ("apache-2.0", "apache license version 2 0", ""),
     ("gpl-3.0", "general public license version 3",
      "This work is licensed under the GNU General Public License, version 3"),
+    ("gpl-3.0", "either version 3 of the license",
+     "GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("gpl-2.0", "general public license version 2",
      "This work is licensed under the GNU General Public License, version 2"),
-    ("cc-by-nc-4.0", "cc by nc 4 0", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa-4.0", "cc by sa 4 0", "Licensed under CC BY-SA 4.0"),
-    ("cc-by-4.0", "creative commons attribution 4 0",
-     "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("gpl-2.0", "either version 2 of the license",
+     "GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("lgpl", "gnu lesser general public license", ""),
+    ("agpl-3.0", "gnu affero general public license", ""),
+    ("cc-by-nc-4.0", "cc by nc 4 0", ""),
+    ("cc-by-sa-4.0", "cc by sa 4 0", ""),
+    ("cc-by-4.0", "cc by 4 0", ""),
+    ("cc-by-4.0", "creative commons attribution 4 0", ""),
+    ("cc-by-sa-4.0", "creative commons attribution sharealike 4 0", ""),
+    ("cc-by-nc-4.0", "creative commons attribution noncommercial 4 0", ""),
+    ("cc0-1.0", "cc0 1 0 universal", ""),
     ("bsd", "redistribution and use in source and binary forms",
      "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
      "the following conditions are met"),
-    ("mpl-2.0", "mozilla public license v 2 0",
-     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("mpl-2.0", "mozilla public license v 2 0", ""),
+    ("mpl-2.0", "mozilla public license version 2 0", ""),
+    ("epl-2.0", "eclipse public license v 2 0", ""),
+    ("bsl-1.0", "boost software license version 1 0", ""),
+    ("unlicense", "free and unencumbered software released into the public domain", ""),
 ]
+# Identifiers that follow "SPDX-License-Identifier:" in source files, and their labels.
+IDENTIFIERS = {
+    "MIT": "mit", "ISC": "isc", "Apache-2.0": "apache-2.0", "GPL-3.0": "gpl-3.0", "GPL-2.0": "gpl-2.0", "LGPL": "lgpl",
+    "AGPL-3.0": "agpl-3.0", "BSD": "bsd", "MPL-2.0": "mpl-2.0", "EPL-2.0": "epl-2.0", "BSL-1.0": "bsl-1.0",
+    "CC-BY-4.0": "cc-by-4.0", "CC-BY-SA-4.0": "cc-by-sa-4.0", "CC0-1.0": "cc0-1.0", "Unlicense": "unlicense",
+}
+NOTICES += [(label, f"SPDX-License-Identifier: {name}", "") for name, label in IDENTIFIERS.items()]
 
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 SEPARATORS = byte_set([c for c in range(128) if not chr(c).isalnum()])
 # Words of each mandatory phrase that are looked up.
 LOOKED_UP = 2
 MIN_AGREED = 0.7
+# A notice's words may stand this far from their place, as words are added, left out or changed.
+SLACK = 6
 
 
 def words_of(text: str) -> Texts:
@@ -69,7 +96,7 @@ class LicenceIndex:
     def __post_init__(self) -> None:
         self.notices = []
         for label, phrase, text in NOTICES:
-            words, must = words_of(text).word_hashes(), words_of(phrase).word_hashes()
+            words, must = words_of(text or phrase).word_hashes(), words_of(phrase).word_hashes()
             at = next(i for i in range(len(words)) if np.array_equal(words[i : i + len(must)], must))
             first = {word: at + i for i, word in reversed([*enumerate(must.tolist())])}
             rarest = sorted(first.items(), key=lambda f: (-self.weights.get(f[0], 0.0), f[0]))[:LOOKED_UP]
@@ -81,6 +108,8 @@ class LicenceIndex:
 
         ``places`` are the positions of the document's words that are in ``self.words``.
         """
+        if not len(places):
+            return {}
         held = words[places]
         where = {word: places[held == word] for word in set(held.tolist())}
         found: dict[str, float] = {}
@@ -90,11 +119,12 @@ class LicenceIndex:
             for begin in reduce(np.intersect1d, [where[word] - position for word, position in rarest]).tolist():
                 if begin + must < 0 or begin + until > len(words):
                     continue
-                low, high = max(0, -begin), min(len(notice), len(words) - begin)
-                same = np.zeros(len(notice), bool)
-                same[low:high] = words[begin + low : begin + high] == notice[low:high]
-                if same[must:until].all() and same.mean() >= MIN_AGREED:
-                    found[label] = max(found.get(label, 0.0), float(same.mean()))
+                if not np.array_equal(words[begin + must : begin + until], notice[must:until]):
+                    continue
+                near = words[max(0, begin - SLACK) : begin + len(notice) + SLACK]
+                agreed = float(np.isin(notice, near).mean())
+                if agreed >= MIN_AGREED:
+                    found[label] = max(found.get(label, 0.0), agreed)
         return found
 
 

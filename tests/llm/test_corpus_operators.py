@@ -306,7 +306,7 @@ def test_licence_notices(spark, none):
 
 
 def test_every_notice_of_a_document_is_found(spark):
-    every = " Some code. ".join(text for _, _, text in licenses.NOTICES)
+    every = " Some code. ".join(text or phrase for _, phrase, text in licenses.NOTICES)
     mit = next(text for _, phrase, text in licenses.NOTICES if phrase.startswith("permission"))
     lines = [(1, every), (2, f"{mit}. Licensed under CC BY-NC 4.0"), (3, f"Licensed under the Apache License, Version 2.0. {mit}")]
     table = spark.createDataFrame([*lines, *((i, "a plain text") for i in range(4, 30))], "doc_id long, text string")
@@ -388,3 +388,54 @@ def test_findings_of_long_texts_keep_their_places(spark):
     runs = [m for m in re.finditer("[A-Za-z0-9+/_-]+", text) if len(m[0]) >= 16 and re.search("[0-9]", m[0])]
     expected = [(m.start(), m[0], text[max(0, m.start() - 40) : m.start()], text[m.end() : m.end() + 40]) for m in runs]
     assert sorted((r.start, r.value, r.before, r.after) for r in rows) == expected
+
+
+# Openings of well-known licences and notices, as they stand in source files.
+LICENCE_TEXTS = [
+    ("apache-2.0", "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/"),
+    ("apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file'),
+    ("mit", "MIT License\n\nCopyright (c) 2021 Somebody"),
+    ("mit", "# SPDX-License-Identifier: MIT"),
+    ("mit", "This library is released under the very liberal MIT License."),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice"),
+    ("cc-by-sa-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("gpl-3.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation, either "
+                "version 3 of the License, or (at your option) any later version."),
+    ("bsd", "Redistribution and use in source and binary forms, with or without any modification, are permitted provided "
+            "that all of the following conditions are met:"),
+    ("gpl-2.0", "// SPDX-License-Identifier: GPL-2.0-only"),
+]
+FREE_OF_LICENCES = [
+    "The apache tribe, version of events and license plates.", "She went to MIT and got a driving license.",
+    "Permission to use the copy room is granted.", "version 3 of the manual", "The license of either version 3 or 2",
+    "public domain software", "Creative people share attribution in common",
+]
+
+
+def test_common_licences_are_found_and_other_texts_are_not(spark):
+    texts = [text for _, text in LICENCE_TEXTS] + FREE_OF_LICENCES
+    around = [f"Some words before. {text} And some after it." for text in texts]
+    table = spark.createDataFrame([*enumerate(texts + around)], "doc_id long, text string")
+    got = {r.doc_id: set(filter(None, r.labels.split(","))) - {"gpl", "cc-by"} for r in licenses.scan_licences(table).collect()}
+    expected = [{label} for label, _ in LICENCE_TEXTS] + [set()] * len(FREE_OF_LICENCES)
+    assert [got[i] for i in range(len(got))] == expected * 2
+
+
+def test_fixed_licence_phrases_equal_brute_force(spark):
+    rng = random.Random(12)
+    pieces = ["cc", "by", "CC-BY", "general", "Public", "license", "all", "Rights", "reserved", "x", "é", "12", "cc by", ""]
+    marks = [" ", "-", ". ", "\n", "'", "/"]
+    texts = ["".join(rng.choice(pieces) + rng.choice(marks) for _ in range(rng.randrange(40))) for _ in range(400)]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    for r in licenses.scan_licences(table).collect():
+        text = re.sub("[A-Z]", lambda m: m[0].lower(), texts[r.doc_id])
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text)
+        places = [
+            (i, label) for phrase, label in licenses.PHRASES.items() for i in range(len(words))
+            if words[i : i + len(phrase.split())] == phrase.split()
+        ]
+        starts = [i for i, _ in places]
+        assert (r.n_words, r.n_base) == (len(words), len(places))
+        assert (r.first_word, r.last_word) == ((min(starts), max(starts)) if starts else (None, None))
+        assert r.base_labels == ",".join(sorted({label for _, label in places}))
