@@ -68,8 +68,8 @@ class Wording:
     room_sentence: str = "Tonight you are in breakout room {room}."
     roommates_sentence: str = "You will be working with {names}."
     agenda_intros: tuple[str, ...] = (
-        "Here is the plan for today:",
-        "This is what we are doing today:",
+        "On the board for this session:",
+        "Coming up, in order:",
         "Today's agenda:",
         "What to expect today:",
         "Our plan for this evening:",

@@ -7,8 +7,8 @@ default wording of ``cohortflow.config.Wording``.
 from __future__ import annotations
 
 AGENDA_INTROS = [
-    "Here is the plan for today:",
-    "This is what we are doing today:",
+    "On the board for this session:",
+    "Coming up, in order:",
     "Today's agenda:",
     "What to expect today:",
     "Our plan for this evening:",
