@@ -1,10 +1,13 @@
 """Text quality by the votes of the most similar labelled documents.
 
-A document's terms are the three-character shapes in it (letter, capital, digit, bar, ...) and its
-new and repeated words, so the features work in any language. Latent semantic analysis of some
-labelled documents turns term counts into short vectors. Every document is compared with all
-labelled vectors by cosine similarity, block by block, and the labels of the nearest ones vote,
-weighted by similarity.
+A document's terms are the three-character shapes in it (letter, capital, digit, bar, ...), its pairs
+of neighbouring letters, and its new and repeated words. Latent semantic analysis of some labelled
+documents turns term counts into short vectors. Every document is compared with all labelled
+vectors by cosine similarity, block by block, and the labels of the nearest ones vote, weighted by
+similarity.
+
+Labels seldom cover text that only looks like language. So each good document is also learnt from as
+a bad one, with its letters replaced at random: shapes and repetition stay, the words go.
 
 The labelled vectors are the only thing sent to every task; ``sample`` bounds how many there are.
 """
@@ -12,7 +15,7 @@ The labelled vectors are the only thing sent to every task; ``sample`` bounds ho
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortflow.llm.statistics import SYMBOLS, repeated_words
-from cohortflow.llm.words import Texts, slices
+from cohortflow.llm.words import Texts, mixed, slices
 from cohortflow.session import ship_package
 
 SAMPLE = 4096
@@ -43,33 +46,63 @@ for _value in range(256):
     ):
         if _member and (_value < 128 or _number == 6):
             _CLASS[_value] = _number
-TERMS = CLASSES**3 + 2
+SHAPES = CLASSES**3
+
+# The letters A to Z, whatever their case, are 1 to 26; everything else is 0.
+LETTERS = 27
+_LETTER = np.zeros(256, np.int64)
+for _first in b"Aa":
+    _LETTER[_first : _first + 26] = np.arange(1, 27)
+TERMS = SHAPES + LETTERS**2 + 2
 
 
 def term_counts(texts: Texts) -> np.ndarray:
     """How often each term occurs in each text, per thousand characters or words of the text."""
     size = np.diff(texts.bounds)
     counts = np.zeros((len(texts), TERMS), np.float32)
-    kinds = _CLASS[texts.data]
-    if len(kinds) > 2:
-        shape = (kinds[:-2] * CLASSES + kinds[1:-1]) * CLASSES + kinds[2:]
-        text = np.repeat(np.arange(len(texts)), size)
-        inside = text[:-2] == text[2:]
-        found = np.bincount(text[:-2][inside] * CLASSES**3 + shape[inside], minlength=len(texts) * CLASSES**3)
-        counts[:, :-2] = found.reshape(len(texts), -1) * (1000 / np.maximum(size, 1))[:, None]
+    text = np.repeat(np.arange(len(texts)), size)
+    scale = (1000 / np.maximum(size, 1))[:, None]
+
+    def count(terms: np.ndarray, reach: int, first: int, many: int) -> None:
+        """Count ``terms`` that span ``reach + 1`` characters of one text, as columns from ``first``."""
+        inside = text[: len(terms)] == text[reach:]
+        found = np.bincount(text[: len(terms)][inside] * many + terms[inside], minlength=len(texts) * many)
+        counts[:, first : first + many] = found.reshape(len(texts), many) * scale
+
+    if len(text) > 2:
+        kinds, letters = _CLASS[texts.data], _LETTER[texts.data]
+        count((kinds[:-2] * CLASSES + kinds[1:-1]) * CLASSES + kinds[2:], 2, 0, SHAPES)
+        count(letters[:-1] * LETTERS + letters[1:], 1, SHAPES, LETTERS**2)
+        counts[:, SHAPES] = 0  # two characters that are no letters
     words = np.diff(texts.first_word)
     repeated = texts.count_words(repeated_words(texts)) / np.maximum(words, 1)
     counts[:, -2], counts[:, -1] = 1000 * repeated, 1000 * (1 - repeated) * (words > 0)
     return counts
 
 
+def without_words(texts: Texts) -> tuple[Texts, np.ndarray]:
+    """``texts`` with other letters in place of A to Z, and which of them consist of such letters mostly.
+
+    A letter is replaced by its place in the text, so repeated words differ and reruns agree.
+    """
+    at = np.flatnonzero(_LETTER[texts.data])
+    place = at - np.repeat(texts.bounds[:-1], np.diff(texts.bounds))[at]
+    data = texts.data.copy()
+    case = data[at] & 0x20
+    drawn = mixed(place.astype(np.uint64) * np.uint64(256) + data[at]) % np.uint64(26)
+    data[at] = ord("A") + drawn.astype(np.uint8) + case
+    mostly = 2 * texts.count(_LETTER[texts.data] > 0) > np.diff(texts.bounds)
+    return replace(texts, data=data), mostly
+
+
 @dataclass
 class QualityModel:
-    """Projection of term counts to latent vectors, and the labelled vectors."""
+    """Projection of term counts to latent vectors, the labelled vectors, and the share of label 1."""
 
     projection: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
+    share: float = 0.5
 
     def latent(self, counts: np.ndarray) -> np.ndarray:
         vectors = np.log1p(counts) @ self.projection
@@ -78,14 +111,14 @@ class QualityModel:
     def scores(self, counts: np.ndarray) -> np.ndarray:
         """The share of label 1 in the weighted votes; an empty text gets the share of all labels."""
         if not len(self.labels):
-            return np.full(len(counts), 0.5)
+            return np.full(len(counts), self.share)
         likeness = np.maximum(self.latent(counts) @ self.vectors.T, 0)
         k = min(NEIGHBOURS, len(self.labels))
         near = np.argpartition(-likeness, k - 1, axis=1)[:, :k]
         weight = np.take_along_axis(likeness, near, 1).astype(np.float64)
         total = weight.sum(axis=1)
         votes = (weight * self.labels[near]).sum(axis=1)
-        return np.where(total > 0, votes / np.maximum(total, 1e-9), self.labels.mean())
+        return np.where(total > 0, votes / np.maximum(total, 1e-9), self.share)
 
 
 def fit_latent(counts: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS) -> QualityModel:
@@ -121,15 +154,22 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qua
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, to, texts in slices(batch["text"]):
-                data = [r.tobytes() for r in term_counts(texts)]
-                columns = [batch["doc_id"][row:to], batch["_label"][row:to], pa.array(data, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "label", "counts"])
-
-    rows = texts.mapInArrow(count, "doc_id bigint, label double, counts binary").toArrow().sort_by("doc_id").to_pydict()
+                ids, label = (batch[c][row:to] for c in ("doc_id", "_label"))
+                spoilt, mostly = without_words(texts)
+                good = pa.array(mostly & (label.to_numpy(zero_copy_only=False) == 1))
+                for made_up, some, use in ((False, texts, pa.array(np.ones(len(texts), bool))), (True, spoilt, good)):
+                    data = pa.array([r.tobytes() for r in term_counts(some)], pa.binary())
+                    columns = [ids, pa.array(np.zeros(len(texts))) if made_up else label, pa.array([made_up] * len(texts)), data]
+                    yield pa.RecordBatch.from_arrays([c.filter(use) for c in columns], ["doc_id", "label", "made_up", "counts"])
+
+    counted = texts.mapInArrow(count, "doc_id bigint, label double, made_up boolean, counts binary").toArrow()
+    rows = counted.sort_by([("made_up", "ascending"), ("doc_id", "ascending"), ("label", "ascending")]).to_pydict()
     if not rows["label"]:
         return QualityModel(np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0))
     counts = np.frombuffer(b"".join(rows["counts"]), np.float32).reshape(-1, TERMS)
-    return fit_latent(counts, np.array(rows["label"]))
+    model = fit_latent(counts, np.array(rows["label"]))
+    model.share = float(np.mean([label for label, made_up in zip(rows["label"], rows["made_up"]) if not made_up]))
+    return model
 
 
 def score_quality(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cohortflow.llm import licenses, packing, personal_data, search, secrets, simhash, substrings
-from cohortflow.llm.classifier import fit_quality, score_quality
+from cohortflow.llm.classifier import TERMS, fit_latent, fit_quality, score_quality
 from cohortflow.llm.mixing import mix_sources, take_copies
 from cohortflow.llm.quality_rules import quality_rules
 from cohortflow.llm.tokens import WordEncoder
@@ -264,6 +264,31 @@ def test_classifier_on_labels_held_out(spark, none):
     assert score_quality(none, unlabelled).count() == 0
 
 
+def test_letters_in_random_order_are_no_good_text(spark):
+    rng = random.Random(2)
+    words = "the of and river bridge winter market under children opened again letter small garden evening".split()
+    page = lambda: " ".join(rng.choice(words) for _ in range(rng.randrange(60, 120))) + "."
+    # Made-up junk: good pages with every letter replaced at random.
+    spoilt = lambda: re.sub("[a-z]", lambda _: chr(97 + rng.randrange(26)), page())
+    good, junk = [(i, page()) for i in range(120)], [(200 + i, spoilt()) for i in range(20)]
+    docs = spark.createDataFrame(good + junk, "doc_id long, text string")
+    model = fit_quality(docs, spark.createDataFrame([(i, 1) for i in range(100)], "doc_id long, quality int"))
+    accepted = {r.doc_id for r in score_quality(docs, model).collect() if r.predicted}
+    assert accepted == {i for i, _ in good}
+    assert model.share == 1
+
+
+def test_votes_equal_those_of_all_neighbours():
+    rng = np.random.default_rng(8)
+    counts = rng.poisson(0.4, (90, TERMS)).astype(np.float32)
+    labels = rng.integers(0, 2, 60).astype(float)
+    model = fit_latent(counts[:60], labels, dimensions=8)
+    for vector, score in zip(model.latent(counts[60:]), model.scores(counts[60:])):
+        near = sorted(((float(vector @ known), label) for known, label in zip(model.vectors, labels)), reverse=True)[:7]
+        weights = [max(likeness, 0) for likeness, _ in near]
+        assert score == pytest.approx(sum(w * label for w, (_, label) in zip(weights, near)) / sum(weights), abs=1e-4)
+
+
 def test_outliers_go_and_clean_texts_stay(spark, none):
     rng = random.Random(4)
     clean = [(i, prose(rng, 150), "en", "a" if i % 2 else None) for i in range(80)]
