@@ -17,7 +17,7 @@ from cohortflow.llm.packing import pack_documents
 from cohortflow.llm.personal_data import fit_spans, personal_data
 from cohortflow.llm.quality_rules import quality_rules
 from cohortflow.llm.search import floored, nearest
-from cohortflow.llm.secrets import findings, fit_secrets, rule_labels, scan_secrets
+from cohortflow.llm.secrets import findings, fit_secrets, rule_labels, scan_secrets, without_values
 from cohortflow.llm.simhash import near_duplicates
 from cohortflow.llm.substrings import remove_repeats
 from cohortflow.llm.vector_codes import encode_vectors, fit_codebooks, with_label_errors
@@ -83,9 +83,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Long values in documents, and which of them are secrets."""
+    """Places of possible credentials in documents, and which of them are secrets; none in clear text."""
     found = materialize(findings(table(spark, folder, "documents")))
-    return scan_secrets(found, fit_secrets(rule_labels(found)))
+    return without_values(scan_secrets(found, fit_secrets(rule_labels(found))))
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

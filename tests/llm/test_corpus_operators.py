@@ -406,6 +406,28 @@ def test_short_and_marked_secrets_are_found(spark):
     }
 
 
+def test_passwords_in_addresses_are_found(spark):
+    # Made-up credentials: the text, the value found in it, and whether it is a secret.
+    lines = [
+        ("see https://bob:tr1angle@host.example/x", "tr1angle", True),
+        ("postgres://app:Zq7!mVw2@db:5432/shop", "Zq7!mVw2", True),
+        ("é mongodb://root:sailboat@10.1.2.3", "sailboat", True),
+        ("ftp://kim:8Xr.41tUe@files.example", "8Xr.41tUe", True),
+        ("mysql://shop:${SHOP_PASSWORD}@db", "${SHOP_PASSWORD}", False),
+        ("https://kim:********@files.example", "********", False),
+        ("https://host.example:8080/path@here", None, None),
+        ("write to kim@host.example", None, None),
+    ]
+    table = spark.createDataFrame([(i, line) for i, (line, *_) in enumerate(lines)], "doc_id long, text string")
+    found = secrets.findings(table)
+    rows = secrets.scan_secrets(found, secrets.fit_secrets(secrets.rule_labels(found)))
+    expected = {(i, line.index(value), value, secret) for i, (line, value, secret) in enumerate(lines) if value}
+    assert {(r.doc_id, r.start, r.value, r.is_secret) for r in rows.collect()} == expected
+    hidden = secrets.without_values(rows).collect()
+    assert not any(value in str(r) for r in hidden for _, value, secret in lines if secret)
+    assert {(r.start, r.length) for r in hidden} == {(start, len(value)) for _, start, value, _ in expected}
+
+
 def test_findings_of_long_texts_keep_their_places(spark):
     rng = random.Random(6)
     # Made-up values between words, in a text much longer than a piece.
