@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from cohortflow.config import CourseParams
 from cohortflow.functions.text import capitalize_first, dashes_if_null, display_name as display_name_expr
 from cohortflow.plans import activity as AC
+from cohortflow.plans import coaching as CO
+from cohortflow.plans import forecast as FC
 from cohortflow.plans import history as H
 from cohortflow.plans import roster as R
 from cohortflow.plans import agenda as A
@@ -467,6 +469,24 @@ def active_learners_by_range(
     return AC.learners_by_range(read_table(spark, path))
 
 
+# ---------------------------------------------------------------- coaching
+
+
+def quiet_learners(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    return CO.quiet_learners(t, p)
+
+
+def peer_mentors(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    return CO.peer_mentors(t, p)
+
+
+def task_forecast(spark: SparkSession, folder: str, params: CourseParams | None = None) -> DataFrame:
+    t, p = _setup(spark, folder, params)
+    return FC.task_forecast(t, p)
+
+
 # ---------------------------------------------------------------- scheduled runs and their outputs
 #
 # ``out_dir`` is the course's output folder, on storage that all executors share; each day's

@@ -7,10 +7,10 @@ from inspect import signature
 import pytest
 
 from cohortflow import jobs
-from cohortflow.plans import activity_sql, agenda_sql, digests_sql, messages_sql, reports_sql, roster_sql, support_sql
+from cohortflow.plans import activity_sql, agenda_sql, coaching_sql, digests_sql, messages_sql, reports_sql, roster_sql, support_sql
 from compare import assert_same, duck_for
 
-SQL_MODULES = [roster_sql, agenda_sql, messages_sql, support_sql, digests_sql, reports_sql, activity_sql]
+SQL_MODULES = [roster_sql, agenda_sql, messages_sql, support_sql, digests_sql, reports_sql, activity_sql, coaching_sql]
 
 
 def _cases() -> list[tuple[str, str]]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cohortflow import jobs
-from cohortflow.plans import activity_sql, agenda_sql, messages_sql, reports_sql, roster_sql, support_sql
+from cohortflow.plans import activity_sql, agenda_sql, coaching_sql, messages_sql, reports_sql, roster_sql, support_sql
 from compare import assert_same, data_root, duck_for
 
 ODD_CASES = [
@@ -25,6 +25,7 @@ ODD_CASES = [
     ("agenda_text", agenda_sql.AGENDA_TEXT_SQL),
     ("support_summary", support_sql.SUPPORT_SUMMARY_SQL),
     ("study_sessions", activity_sql.STUDY_SESSIONS_SQL),
+    ("quiet_learners", coaching_sql.QUIET_LEARNERS_SQL),
 ]
 
 
