@@ -60,6 +60,58 @@ COUNTER_EXAMPLES = (
 )
 
 
+# How many digits stand together in phone numbers, after any country code; made up like the examples.
+PHONE_GROUPS = ((3, 4, 4), (2, 4, 4), (3, 3, 4), (4, 3, 3), (2, 7), (3, 7), (4, 6), (2, 8), (5, 6), (3, 3, 2, 2), (2, 2, 2, 2, 2))
+GENERATED = 150
+
+
+def generated_phones(rng: random.Random, count: int) -> list[str]:
+    """Made-up phone numbers: international with 00 or +, or national with a leading zero or a bracket."""
+    found = []
+    for turn in range(count):
+        groups = ["".join(rng.choice("123456789") for _ in range(size)) for size in rng.choice(PHONE_GROUPS)]
+        mark, country = rng.choice(" -."), str(rng.randrange(1, 99))
+        if turn % 3 == 0:
+            groups.insert(0, rng.choice(["00", "+"]) + country)
+        else:
+            groups[0] = "0" + groups[0][1:]
+        if turn % 6 == 5:
+            groups = [f"({groups[0]}) {groups[1]}", *groups[2:]]
+        found.append(mark.join(groups))
+    return found
+
+
+def generated_cards(rng: random.Random, count: int) -> list[str]:
+    """Made-up card numbers with a right check digit."""
+    found = []
+    for turn in range(count):
+        number = str(rng.randrange(3 * 10**14, 6 * 10**14))
+        number += next(d for d in "0123456789" if luhn(number + d))
+        found.append(" -."[turn % 3].join(number[i : i + 4] for i in range(0, 16, 4)) if turn % 4 else number)
+    return found
+
+
+def generated_others(rng: random.Random, count: int) -> list[str]:
+    """Made-up years, dates, times, amounts, decimals and book numbers."""
+    year = lambda: str(rng.randrange(1000, 2100))
+    day = lambda: f"{rng.randrange(1, 29):02}"
+    month = lambda: f"{rng.randrange(1, 13):02}"
+    decimal = lambda: f"{rng.choice([0, rng.randrange(200)])}.{rng.randrange(10 ** rng.randrange(1, 8))}"
+    thousands = lambda mark: mark.join([str(rng.randrange(1, 999)), *(f"{rng.randrange(1000):03}" for _ in range(rng.randrange(1, 4)))])
+    kinds = [
+        lambda: rng.choice(" -").join(year() for _ in range(rng.randrange(2, 5))),
+        lambda: f"{year()}-{year()} {year()}",
+        lambda: f"{year()}-{month()}-{day()} {day()}:{month()}:{day()}",
+        lambda: f"{day()}.{month()}.{year()}" + rng.choice(["", f"-{day()}.{month()}.{year()}"]),
+        lambda: " ".join(decimal() for _ in range(rng.randrange(1, 4))),
+        lambda: thousands(rng.choice(" ,.")),
+        lambda: f"978-{rng.randrange(10)}-{rng.randrange(100, 9999)}-{rng.randrange(1000, 99999)}-{rng.randrange(10)}",
+        lambda: " ".join(str(rng.randrange(1, 10 ** rng.randrange(2, 7))) for _ in range(rng.randrange(2, 5))),
+        lambda: f"10.{rng.randrange(1000, 9999)}/{rng.randrange(100, 99999)}",
+    ]
+    return [kinds[turn % len(kinds)]() for turn in range(count)]
+
+
 def digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -102,7 +154,7 @@ def possible(span: str) -> list[str]:
     kinds = ["phone"] if 7 <= len(number) <= 15 else []
     if 13 <= len(number) <= 19 and luhn(number):
         kinds.append("card")
-    return [*kinds, "ip"] if span.count(".") == 3 else kinds
+    return [*kinds, "ip"] if span.count(".") == 3 and len(number) + 3 == len(span) else kinds
 
 
 def features(kind: str, text: str, start: int, end: int) -> list[str]:
@@ -115,6 +167,11 @@ def features(kind: str, text: str, start: int, end: int) -> list[str]:
     side = lambda c: "a" if c.isalpha() else "9" if c.isdigit() else "_" if c.isspace() else c
     found = ["", "shape " + shape, f"digits {len(number)}", "first " + side(span[0])]
     found += ["before " + side(before), "after " + side(after), "marks " + re.sub("[a0-9]", "", shape)]
+    groups = re.findall("[0-9]+", span)
+    found += ["sizes " + "".join(str(min(len(g), 9)) for g in groups), f"groups {len(groups)}"]
+    found += ["lead " + re.sub("[1-9]", "9", number[:2]) + ("+" if span[0] == "+" else "")]
+    if any(len(g) == 4 and g[0] in "12" for g in groups):
+        found.append("years" if all(len(g) <= 4 for g in groups) and len(groups[0]) == 4 else "year")
     return [f"{kind} {f}" for f in found]
 
 
@@ -276,6 +333,14 @@ def train(stretches: list[str], epochs: int = EPOCHS, seed: int = 42) -> SpanMod
                 changed = text[:start] + other + text[end:]
                 if len(spans) == 1 and len(digits(other)) >= 7 and other[0] not in "-.":
                     shown.append((changed, [(kind, start, start + len(other))]))
+    made_up = [(text, [("phone", 0, len(text))]) for text in generated_phones(rng, GENERATED)]
+    made_up += [(text, [("card", 0, len(text))]) for text in generated_cards(rng, GENERATED // 3)]
+    made_up += [(text, []) for text in generated_others(rng, GENERATED)]
+    shown += made_up
+    # Numbers that follow each other show where one ends.
+    for (text, spans), (after, others) in zip(rng.sample(made_up, GENERATED), rng.sample(made_up, GENERATED), strict=True):
+        at = len(text) + 1
+        shown.append((f"{text} {after}", spans + [(kind, at + start, at + end) for kind, start, end in others]))
     ready = []
     for text, spans in shown:
         held = lattice(text)

@@ -5,8 +5,9 @@ vectors of transformed statistics. For each language and source, the minimum-cov
 estimate finds the centre and spread of the half of the documents that lie closest together, so
 that junk can't pull the estimate towards itself; documents too far from the centre in Mahalanobis
 distance are rejected. Documents with equal statistics, as copies have, count once in the estimate,
-so that a text copied often enough to fill most of a group doesn't become its standard. Groups with
-too few documents for an estimate of their own are measured with that of their whole language.
+so that a text copied often enough to fill most of a group doesn't become its standard. A small group
+is measured with the estimate of its whole language; the more different documents it has, the more its
+own estimate counts.
 
 The estimate is found by repeating one step over all documents: measure distances with the last
 estimate, keep the closest share, and estimate again from these. Each step is one aggregation by
@@ -35,14 +36,16 @@ POOL = [*GROUP, "whole"]
 SPREAD = {"word_length": 0.06, "symbols": 0.04, "capitals": 0.04, "marks": 0.05, "repeated": 0.15}
 NAMES = list(SPREAD)
 SIZE = len(NAMES)
-ESTIMATE = ["centre", "inverse"]
+ESTIMATE = ["centre", "inverse", "members"]
 PAIRS = [(i, j) for i in range(SIZE) for j in range(i, SIZE)]
 
 CLOSEST = 0.5
 # The covariance of the closest half of normal vectors of five statistics, times this, is that of all.
 CONSISTENCY = 1.91
-# Different documents that a language and source needs for an estimate of its own.
-MIN_GROUP = 50
+# Up to the first number of different documents, a language and source has no say in its measure; with
+# the second number more, its own estimate counts for half.
+SMALL_GROUP = 10
+EVEN_GROUP = 50
 # 99.99 % of normal vectors of five statistics have a smaller squared distance.
 MAX_DISTANCE = 25.74
 STEPS = 6
@@ -61,13 +64,22 @@ def _statistics() -> dict[str, Column]:
     }
 
 
-def _distance() -> Column:
+def _distance(centre: str = "centre", inverse: str = "inverse") -> Column:
     """Squared Mahalanobis distance from ``centre`` with the upper triangle ``inverse``."""
-    off = [F.col(n) - F.col("centre")[i] for i, n in enumerate(NAMES)]
-    terms = [off[i] * off[j] * F.col("inverse")[k] * (1 if i == j else 2) for k, (i, j) in enumerate(PAIRS)]
+    off = [F.col(n) - F.col(centre)[i] for i, n in enumerate(NAMES)]
+    terms = [off[i] * off[j] * F.col(inverse)[k] * (1 if i == j else 2) for k, (i, j) in enumerate(PAIRS)]
     return sum(terms[1:], terms[0])
 
 
+def _blended(own: Column, language: Column, members: Column) -> Column:
+    """The geometric mean of two distances, weighted by how many different documents a group has."""
+    beyond = F.pow(F.greatest(members - SMALL_GROUP, F.lit(0)), 2)
+    share = F.coalesce(beyond / (beyond + EVEN_GROUP**2), F.lit(0.0))
+    least = F.lit(1e-9)
+    log = (1 - share) * F.log(F.greatest(language, least)) + share * F.log(F.greatest(F.coalesce(own, least), least))
+    return F.exp(log)
+
+
 def closest_estimate(classes: pd.DataFrame) -> pd.DataFrame:
     """Centre and inverse covariance of a pool's closest documents, from sums by distance class."""
     classes = classes.sort_values("class")
@@ -79,13 +91,14 @@ def closest_estimate(classes: pd.DataFrame) -> pd.DataFrame:
         covariance[i, j] = covariance[j, i] = total[f"p{i}{j}"] / total["n"] - centre[i] * centre[j]
     inverse = np.linalg.inv(CONSISTENCY * covariance + np.diag(np.square(list(SPREAD.values()))))
     keys = {k: [classes[k].iloc[0]] for k in POOL}
-    return pd.DataFrame(keys | {"centre": [centre.tolist()], "inverse": [[float(inverse[p]) for p in PAIRS]]})
+    found = {"centre": [centre.tolist()], "inverse": [[float(inverse[p]) for p in PAIRS]], "members": [classes["n"].sum()]}
+    return pd.DataFrame(keys | found)
 
 
 def pools(vectors: DataFrame) -> DataFrame:
-    """The different vectors of each language, and of each language and source that has enough of them."""
+    """The different vectors of each language, and of each language and source with more than a few of them."""
     own = materialize(vectors.select(*GROUP, *NAMES).distinct())
-    large = own.groupBy(*GROUP).count().where(F.col("count") >= MIN_GROUP).drop("count")
+    large = own.groupBy(*GROUP).count().where(F.col("count") > SMALL_GROUP).drop("count")
     # At most one row per language and source.
     grouped = null_safe_join(own, broadcast_if_small(large), GROUP).withColumn("whole", F.lit(False))
     languages = own.withColumn("source", F.lit(None).cast("string")).distinct().withColumn("whole", F.lit(True))
@@ -93,7 +106,7 @@ def pools(vectors: DataFrame) -> DataFrame:
 
 
 def estimates(vectors: DataFrame, steps: int = STEPS) -> DataFrame:
-    """``centre`` and ``inverse`` for each pool of ``vectors``."""
+    """``centre``, ``inverse`` and the number of ``members`` for each pool of ``vectors``."""
     medians = F.array(*[F.percentile_approx(n, 0.5) for n in NAMES]).alias("centre")
     start = [1 / SPREAD[NAMES[i]] ** 2 if i == j else 0.0 for i, j in PAIRS]
     found = vectors.groupBy(*POOL).agg(medians).withColumn("inverse", F.array(*map(F.lit, start)))
@@ -101,12 +114,12 @@ def estimates(vectors: DataFrame, steps: int = STEPS) -> DataFrame:
     sums += [F.sum(F.col(NAMES[i]) * F.col(NAMES[j])).alias(f"p{i}{j}") for i, j in PAIRS]
     for _ in range(steps):
         # One row per pool.
-        measured = null_safe_join(vectors, broadcast_if_small(found), POOL)
+        measured = null_safe_join(vectors, broadcast_if_small(found.select(*POOL, "centre", "inverse")), POOL)
         by_class = F.floor(8 * F.log2(_distance() + F.lit(1e-3))).alias("class")
         classes = measured.groupBy(*POOL, by_class).agg(F.count(F.lit(1)).alias("n"), *sums)
         found = classes.groupBy(*POOL).applyInPandas(
             closest_estimate,
-            "lang string, source string, whole boolean, centre array<double>, inverse array<double>",
+            "lang string, source string, whole boolean, centre array<double>, inverse array<double>, members bigint",
         )
     return found
 
@@ -132,8 +145,8 @@ def quality_rules(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFr
     measured = known.join(own, [known[c].eqNullSafe(own[f"_{c}"]) for c in GROUP], "left")
     language = broadcast_if_small(language)
     measured = measured.join(language, measured["lang"].eqNullSafe(language["_of"]), "left")
-    measured = measured.withColumns({c: F.coalesce(c, f"_{c}") for c in ESTIMATE})
-    distance = F.when(~F.col("base_failed"), _distance())
+    blended = _blended(_distance(), _distance("_centre", "_inverse"), F.col("members"))
+    distance = F.when(~F.col("base_failed"), blended)
     kept = ~F.col("base_failed") & (F.col("distance") <= max_distance)
     judged = measured.withColumn("distance", distance).withColumn("kept", F.coalesce(kept, F.lit(False)))
     return judged.drop(*ESTIMATE, *NAMES, *[f"_{c}" for c in (*GROUP, *ESTIMATE)], "_of")
