@@ -26,7 +26,9 @@ from cohortflow.sources.tables import CourseTables
 
 # Learners of one room are less than this many places apart in the seating plan.
 REACH = 200
-SEATED = "user_id string, group_name string, room long, repeats long"
+# What a seating plan needs to know of a learner.
+SEATING_COLUMNS = ["user_id", "group_name", "project_idx", "milestone_idx", "task_idx", "lesson_idx"]
+SEATED = "user_id string, group_name string, room long, repeats long, mates array<string>"
 
 
 def session_days(last: dt.date, count: int = 5) -> list[dt.date]:
@@ -74,11 +76,12 @@ def _block(rows: pd.DataFrame, day: str) -> pd.DataFrame:
     sizes = rows.groupby("room").size().sort_index()
     dealt = deal_anew(rows["user_id"].tolist(), sizes.tolist(), met, f"{day}/{sizes.index[0]}")
     found = [
-        (user, rows["group_name"].iloc[0], room, sum(other in met.get(user, ()) for other in members))
+        (user, rows["group_name"].iloc[0], room, sum(other in met.get(user, ()) for other in members),
+         [other for other in members if other != user])
         for room, members in zip(sizes.index, dealt)
         for user in members
     ]
-    return pd.DataFrame(found, columns=["user_id", "group_name", "room", "repeats"])
+    return pd.DataFrame(found, columns=["user_id", "group_name", "room", "repeats", "mates"])
 
 
 def rotating_rooms(t: CourseTables, p: CourseParams, days: Sequence[dt.date]) -> DataFrame:
@@ -89,22 +92,23 @@ def rotating_rooms(t: CourseTables, p: CourseParams, days: Sequence[dt.date]) ->
     ship_package(t.spark)
     # Blocks have this many rooms or more, but fewer than twice as many; the last room may be larger.
     least = max(1, (REACH - p.group_size) // (2 * p.group_size))
+    progress = R.stored_progress(t, p)
     done: list[DataFrame] = []
     for day in sorted(days):
         today = replace(p, as_of=day)
-        seated = materialize(M.seating(materialize(M.grouped(R.learner_roster(t, today), today)), today))
+        roster = M.grouped(R.learner_roster(t, today, progress), today).select(*SEATING_COLUMNS)
+        seated = materialize(M.seating(materialize(roster), today).select("user_id", "group_name", "room", "local_room"))
         rooms = seated.groupBy("group_name").agg((F.max("local_room") + 1).alias("rooms")).withColumnRenamed("group_name", "_group")
         block = F.least(F.floor(F.col("local_room") / least), F.greatest(F.floor(F.col("rooms") / least), F.lit(1)) - 1)
         blocks = seated.join(rooms, F.col("group_name").eqNullSafe(F.col("_group"))).select(
             "user_id", "group_name", "room", block.alias("block")
         )
         if done:
-            earlier = reduce(DataFrame.unionAll, done).select("day", "room", "user_id")
-            mates = earlier.join(earlier.withColumnRenamed("user_id", "mate"), ["day", "room"]).where("user_id != mate")
-            met = mates.groupBy("user_id").agg(F.collect_set("mate").alias("met"))  # a few for each day
+            earlier = reduce(DataFrame.unionAll, done).select("user_id", "mates")
+            met = earlier.groupBy("user_id").agg(F.flatten(F.collect_list("mates")).alias("met"))  # a few for each day
             blocks = blocks.join(met, "user_id", "left")
         else:
             blocks = blocks.withColumn("met", F.lit(None).cast("array<string>"))
         dealt = blocks.groupBy("group_name", "block").applyInPandas(lambda rows: _block(rows, str(day)), SEATED)
         done.append(materialize(dealt.select(F.lit(day).alias("day"), "*")))
-    return reduce(DataFrame.unionAll, done)
+    return reduce(DataFrame.unionAll, done).drop("mates")

@@ -8,6 +8,7 @@ from dataclasses import replace
 
 from cohortflow import jobs
 from cohortflow.config import CourseParams
+from cohortflow.plans import roster as R
 from cohortflow.plans.rotation import REACH, deal_anew, rotating_rooms, session_days
 from cohortflow.sources.tables import CourseTables
 
@@ -29,6 +30,14 @@ def test_learners_who_met_are_kept_apart():
     assert sorted(deal_anew(["a", "b"], [2], {"a": {"b"}, "b": {"a"}}, "x")[0]) == ["a", "b"]
 
 
+def test_days_share_what_learners_have_done(spark, sf_small, monkeypatch):
+    reads, original = [], R.task_progress
+    monkeypatch.setattr(R, "task_progress", lambda *args: reads.append(1) or original(*args))
+    t, days = CourseTables(spark, sf_small), session_days(CourseParams().as_of, 2)
+    assert rotating_rooms(t, CourseParams(), days).select("day").distinct().count() == 2
+    assert len(reads) == 1
+
+
 def test_rotation_keeps_the_plan_of_each_day(spark, sf_medium):
     found, days = defaultdict(dict), session_days(CourseParams().as_of, 3)
     for r in rotating_rooms(CourseTables(spark, sf_medium), CourseParams(), days).collect():
