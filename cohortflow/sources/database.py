@@ -113,7 +113,7 @@ def tables_from_snapshots(spark: SparkSession, folder: str) -> CourseTables:
     """Course tables read from CSV snapshots ``{folder}/{table}.csv`` with the declared schemas."""
     frames = {
         name: read_csv_snapshot(
-            spark, f"{folder.rstrip('/')}/{name}.csv", TABLES[name], line_breaks=name not in ONE_LINE_ROWS
+            spark, f"{folder.rstrip('/')}/{name}.csv", TABLES[name], line_breaks=False if name in ONE_LINE_ROWS else None
         )
         for name in ROSTER_TABLES
     }

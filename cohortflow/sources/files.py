@@ -26,19 +26,33 @@ CSV_OPTIONS = {
 }
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether values in the CSV files at ``path`` hold line breaks.
+
+    Such a value is quoted, so the line on which it begins has an odd number of quotes. Files with
+    carriage returns count as well, since those end a line for some readers only.
+    """
+    lines = spark.read.text(path, lineSep="\n")
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    broken = (F.contains("value", F.lit('"')) & (quotes % 2 == 1)) | F.contains("value", F.lit("\r"))
+    return bool(lines.agg(F.bool_or(broken)).first()[0])
+
+
 def read_csv_snapshot(
     spark: SparkSession,
     path: str,
     schema: StructType,
     timestamp_format: str = SNAPSHOT_TIMESTAMP_FORMAT,
-    line_breaks: bool = True,
+    line_breaks: bool | None = None,
 ) -> DataFrame:
     """Read a CSV snapshot whose first column is an unnamed row index, and drop that index.
 
     Columns are taken by position from the declared ``schema``; timestamps are parsed
     with ``timestamp_format`` and empty fields read as null. Without ``line_breaks`` in
-    values, many tasks can share one large file.
+    values, many tasks can share one large file; unless told, this looks for them first.
     """
+    if line_breaks is None:
+        line_breaks = has_line_breaks(spark, path)
     full = StructType([StructField(INDEX_COLUMN, LongType(), True), *schema.fields])
     df = (
         spark.read.schema(full)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cohortflow.schemas import TABLES
 from cohortflow.sources import database, files
@@ -51,6 +53,24 @@ def test_worksheets_keep_cells_whole(spark, tmp_path):
     ]
 
 
+def test_tasks_share_a_snapshot_file_unless_a_value_has_a_line_break(spark, tmp_path):
+    schema = StructType([StructField("id", LongType()), StructField("name", StringType())])
+    names = ['plain', 'a, "quoted" one', '"', " spaces ", None]
+    rows = [(n, names[n % len(names)]) for n in range(2000)]
+    broken = [*rows, (2000, 'two\nlines, "quoted"'), (2001, "after")]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        for expected, shared in ((rows, True), (broken, False)):
+            path = tmp_path / f"shared_{shared}.csv"
+            with path.open("w", newline="") as file:
+                csv.writer(file, lineterminator="\n").writerows([("", "id", "name"), *((0, *row) for row in expected)])
+            back = files.read_csv_snapshot(spark, str(path), schema)
+            assert sorted(map(tuple, back.collect())) == expected
+            assert (back.rdd.getNumPartitions() > 1) == shared
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def _snapshot_folder(spark, tmp_path):
     folder = tmp_path / "snapshots"
     rows = {name: [] for name in TABLES if name != "chat_messages"}
